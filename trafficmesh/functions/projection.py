@@ -49,6 +49,10 @@ _DELTA = (
 )
 
 
+# Fixed-point steps from conformal to geodetic latitude (converged to double precision).
+_LATITUDE_ITERATIONS = 6
+
+
 def central_meridian(zone: int) -> float:
     """Central meridian of a UTM zone, in degrees."""
     return 6.0 * zone - 183.0
@@ -133,11 +137,20 @@ def add_wgs84(df: DataFrame, x: str, y: str, lon_out: str, lat_out: str, zone: i
     staged = staged.withColumns({c: xi, d: eta})
     chi_name = f"_{lon_out}_chi"
     staged = staged.withColumn(chi_name, F.asin(F.sin(F.col(c)) / F.cosh(F.col(d))))
-    chi = F.col(chi_name)
-    phi = chi
-    for j, delta in enumerate(_DELTA, start=1):
-        phi = phi + F.lit(delta) * F.sin(F.lit(2.0 * j) * chi)
+    # Geodetic latitude from conformal latitude chi: solve
+    # tan(pi/4 + phi/2) * ((1 - e sin phi) / (1 + e sin phi))^(e/2) = tan(pi/4 + chi/2)
+    # by fixed-point iteration; each step shrinks the error by about e^2.
+    target = F.tan(F.lit(math.pi / 4) + F.col(chi_name) / 2)
+    phi_names = []
+    previous = chi_name
+    for k in range(_LATITUDE_ITERATIONS):
+        name = f"_{lon_out}_phi{k}"
+        es = F.lit(_E) * F.sin(F.col(previous))
+        ratio = F.pow((F.lit(1.0) + es) / (F.lit(1.0) - es), F.lit(_E / 2))
+        staged = staged.withColumn(name, F.lit(2.0) * F.atan(target * ratio) - F.lit(math.pi / 2))
+        phi_names.append(name)
+        previous = name
     lam = F.atan2(F.sinh(F.col(d)), F.cos(F.col(c)))
     return staged.withColumns(
-        {lon_out: F.lit(central_meridian(zone)) + F.degrees(lam), lat_out: F.degrees(phi)}
-    ).drop(a, b, c, d, chi_name)
+        {lon_out: F.lit(central_meridian(zone)) + F.degrees(lam), lat_out: F.degrees(F.col(previous))}
+    ).drop(a, b, c, d, chi_name, *phi_names)
