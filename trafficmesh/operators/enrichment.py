@@ -33,6 +33,40 @@ def enrich_readings(clean: DataFrame, sites: DataFrame) -> DataFrame:
     )
 
 
+def enrichment_outcomes(clean: DataFrame, sites: DataFrame) -> DataFrame:
+    """Enriched and dropped readings from a single join, tagged by ``kind``.
+
+    The dimension holds every located site row plus one marker row for each
+    id that has rows but none located. A left join then yields, per
+    reading, its k enriched rows, or one ``unlocated`` row, or (no match at
+    all) one ``unknown_detector`` row. ``reason`` is null for enriched rows.
+    """
+    located = located_sites(sites).withColumn("_unlocated", F.lit(False))
+    status = sites.groupBy(F.col("DET_ID15").alias("detid_15")).agg(
+        F.max(F.col("LAENGE_WGS84").isNotNull() & F.col("BREITE_WGS84").isNotNull()).alias("_any_located")
+    )
+    markers = status.where(~F.col("_any_located")).select(
+        "detid_15", *[F.lit(None).cast(f.dataType).alias(f.name) for f in _site_fields()], F.lit(True).alias("_unlocated")
+    )
+    joined = sized_join(clean, located.unionByName(markers), ["detid_15"], "left")
+    reason = F.when(F.col("_unlocated").isNull(), F.lit("unknown_detector")).when(
+        F.col("_unlocated"), F.lit("unlocated")
+    )
+    return joined.select(
+        *[F.col(f.name) for f in CLEAN_READINGS.fields],
+        *SITE_COLUMNS,
+        F.col("LAENGE_WGS84").alias("lon"),
+        F.col("BREITE_WGS84").alias("lat"),
+        reason.alias("reason"),
+    )
+
+
+def _site_fields():
+    from trafficmesh.schemas import DETECTOR_SITES
+
+    return [f for f in DETECTOR_SITES.fields if f.name in SITE_COLUMNS]
+
+
 def unenriched_readings(clean: DataFrame, sites: DataFrame) -> DataFrame:
     """Clean readings that enrichment drops: ``unknown_detector`` or ``unlocated``."""
     status = sites.groupBy(F.col("DET_ID15").alias("detid_15")).agg(

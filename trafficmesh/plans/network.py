@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import hashlib
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from trafficmesh.operators import network
 from trafficmesh.operators.nearest import nearest_edges
 from trafficmesh.schemas import ROAD_EDGES
-from trafficmesh.sources.files import written_completely
+from trafficmesh.sources.files import path_exists, written_completely
 from trafficmesh.sources.tables import checkpoint_root, read_table, work_folder
 
 
@@ -82,3 +83,35 @@ def site_positions(spark: SparkSession, root: str) -> DataFrame:
 def nearest_segment(spark: SparkSession, root: str) -> DataFrame:
     """Exact nearest road edges (ties kept) for every distinct located detector position."""
     return nearest_edges(site_positions(spark, root), road_edge_table(spark, root))
+
+
+_MATCH_SCHEMA = "lon double, lat double, edge_id bigint, dist_m double, run string"
+
+
+def site_matches(spark: SparkSession, root: str, edge_path: str | None = None) -> DataFrame:
+    """Nearest pairs of every located site position, kept beside the edge table.
+
+    Matches depend only on the position and the edge table, so they are
+    stored next to it (one folder per run) and a later run computes the grid
+    join only for positions that have no stored match yet. New detectors
+    thus cost a small join; an unchanged site table costs one anti-join.
+    """
+    edge_path = edge_path or default_edge_table_path(spark, root)
+    road = road_edge_table(spark, root, edge_path)
+    store = f"{edge_path.rstrip('/')}_matches"
+    positions = site_positions(spark, root)
+    known = None
+    if path_exists(spark, store):
+        known = spark.read.schema(_MATCH_SCHEMA).parquet(store)
+        todo = positions.join(known.select("lon", "lat").distinct(), ["lon", "lat"], "left_anti")
+    else:
+        todo = positions
+    todo = todo.checkpoint(eager=True)
+    if todo.limit(1).count() > 0:
+        fresh = nearest_edges(todo, road)
+        run = uuid.uuid4().hex
+        fresh.write.mode("overwrite").parquet(f"{store}/run={run}")
+        known = spark.read.schema(_MATCH_SCHEMA).parquet(store)
+    if known is None:
+        return spark.createDataFrame([], "lon double, lat double, edge_id bigint, dist_m double")
+    return known.join(positions, ["lon", "lat"], "left_semi").select("lon", "lat", "edge_id", "dist_m")

@@ -59,24 +59,37 @@ def duplicate_detector_sites(spark: SparkSession, root: str) -> DataFrame:
 
 
 def write_enrichment(spark: SparkSession, raw: DataFrame, sites: DataFrame, out: str) -> None:
-    """The enrichment job: clean, quarantine, enrich, and write three tables under ``out``.
-
-    ``out/enriched`` and ``out/unenriched`` are partitioned by day and
-    overwritten dynamically, so a rerun replaces exactly the days present in
-    its input and leaves other days alone; ``out/rejected`` is partitioned
-    by delivery file in the same way. No fact shuffle is needed when the
-    site table fits a broadcast.
+    """The enrichment job: clean, quarantine, enrich, and write the tables under ``out``.
+
+    One join produces both the enriched rows and the rows enrichment drops;
+    they are written in one job to ``out/readings/kind=enriched|unenriched``,
+    partitioned by day and overwritten dynamically, so a rerun replaces
+    exactly the days present in its input and leaves other days alone. The
+    quarantine goes to ``out/rejected``, partitioned by delivery file in the
+    same way. A rebalance before each write lets adaptive execution split
+    large days over several tasks and merge small ones, keeping files sized.
+    No fact shuffle is needed for the join when the site table fits a broadcast.
     """
     dynamic = "spark.sql.sources.partitionOverwriteMode"
     previous = spark.conf.get(dynamic, None)
     spark.conf.set(dynamic, "dynamic")
     try:
-        clean = cleaning.clean_readings(raw)
-        enrichment.enrich_readings(clean, sites).write.mode("overwrite").partitionBy("tag").parquet(f"{out}/enriched")
-        enrichment.unenriched_readings(clean, sites).write.mode("overwrite").partitionBy("tag").parquet(
-            f"{out}/unenriched"
+        outcomes = enrichment.enrichment_outcomes(cleaning.clean_readings(raw), sites)
+        kind = F.when(F.col("reason").isNull(), F.lit("enriched")).otherwise(F.lit("unenriched"))
+        (
+            outcomes.withColumn("kind", kind)
+            .hint("rebalance", "kind", "tag")
+            .write.mode("overwrite")
+            .partitionBy("kind", "tag")
+            .parquet(f"{out}/readings")
+        )
+        (
+            cleaning.rejected_readings(raw)
+            .hint("rebalance", "source_file")
+            .write.mode("overwrite")
+            .partitionBy("source_file")
+            .parquet(f"{out}/rejected")
         )
-        cleaning.rejected_readings(raw).write.mode("overwrite").partitionBy("source_file").parquet(f"{out}/rejected")
     finally:
         if previous is None:
             spark.conf.unset(dynamic)
@@ -87,7 +100,14 @@ def write_enrichment(spark: SparkSession, raw: DataFrame, sites: DataFrame, out:
 def read_enriched(spark: SparkSession, out: str) -> DataFrame:
     """Read the enriched table written by :func:`write_enrichment`, in its declared column order."""
     cols = [f.name for f in ENRICHED_READINGS.fields]
-    return spark.read.schema(ENRICHED_READINGS).parquet(f"{out}/enriched").select(*cols)
+    return spark.read.schema(ENRICHED_READINGS).parquet(f"{out}/readings/kind=enriched").select(*cols)
+
+
+def read_unenriched(spark: SparkSession, out: str) -> DataFrame:
+    """Read the readings the enrichment job dropped, with their reason."""
+    schema = T.StructType(list(ENRICHED_READINGS.fields) + [T.StructField("reason", T.StringType())])
+    cols = [f.name for f in CLEAN_READINGS.fields] + ["reason"]
+    return spark.read.schema(schema).parquet(f"{out}/readings/kind=unenriched").select(*cols)
 
 
 def read_rejected(spark: SparkSession, out: str) -> DataFrame:

@@ -11,18 +11,17 @@ from trafficmesh.functions.timefmt import hour_label
 from trafficmesh.operators import matching
 from trafficmesh.operators.joins import fits_broadcast
 from trafficmesh.operators.simplify import DEFAULT_TOLERANCE, simplify_geometries
-from trafficmesh.operators.matching import unpivot_kpis
-from trafficmesh.operators.snapshots import attach_lines, nest_features
-from trafficmesh.plans.network import nearest_segment, road_edge_table
+from trafficmesh.operators.snapshots import lines_with_bbox, nest_snapshots
+from trafficmesh.plans.network import road_edge_table, site_matches
 from trafficmesh.plans.readings import enriched_readings
 from trafficmesh.schemas import KPI_COLUMNS, KPI_READING_COLUMNS, SNAPSHOT_KEY
 from trafficmesh.sources.snapshot_store import SnapshotStore
 from trafficmesh.sources.tables import read_table, work_folder
 
 
-def segment_pairs(spark: SparkSession, root: str) -> DataFrame:
+def segment_pairs(spark: SparkSession, root: str, edge_path: str | None = None) -> DataFrame:
     """Nearest pairs of every site position with edge geometry id and display name."""
-    return matching.named_pairs(nearest_segment(spark, root), road_edge_table(spark, root))
+    return matching.named_pairs(site_matches(spark, root, edge_path), road_edge_table(spark, root, edge_path))
 
 
 def match_readings(spark: SparkSession, root: str) -> DataFrame:
@@ -68,8 +67,8 @@ def snapshots_from(
     """Snapshots for enriched readings, skipping keys in ``stored_keys``.
 
     Hours whose six keys are all stored are dropped before any aggregation,
-    and single stored keys are removed from the long table before nesting,
-    so finished work is skipped as early as possible.
+    and single stored keys are dropped from the nested rows (one row per
+    key, so the anti-join is cheap).
     """
     if stored_keys is not None:
         produced = [F.concat_ws("/", F.lit(v), F.lit(k)) for v, k, c in KPI_COLUMNS if c in kpi_columns]
@@ -83,12 +82,13 @@ def snapshots_from(
         )
         labelled = enriched.withColumn("timestamp", hour_label(F.col("tag"), F.col("hour")))
         enriched = _anti(labelled, full_hours, ["timestamp"]).drop("timestamp")
-    wide = matching.segment_kpi_wide(enriched, pairs_named, kpi_columns)
-    lines = simplified_lines(road, wide.select("geom_id"), tolerance)
-    long = unpivot_kpis(attach_lines(wide, lines), kpi_columns, keep=("coordinates",))
+    # The reduced table feeds the geometry lookup and the nesting: materialise it once.
+    wide = matching.segment_kpi_wide(enriched, pairs_named, kpi_columns).checkpoint(eager=True)
+    lines = lines_with_bbox(simplified_lines(road, wide.select("geom_id"), tolerance)).checkpoint(eager=True)
+    snaps = nest_snapshots(wide, lines, kpi_columns)
     if stored_keys is not None:
-        long = _anti(long, stored_keys, list(SNAPSHOT_KEY))
-    return nest_features(long)
+        snaps = _anti(snaps, stored_keys, list(SNAPSHOT_KEY))
+    return snaps
 
 
 def build_snapshots(spark: SparkSession, root: str) -> DataFrame:
@@ -129,8 +129,15 @@ def run_snapshot_job(
     return store.run_rows(run)
 
 
-def generate_snapshots(spark: SparkSession, root: str, store_path: str | None = None) -> DataFrame:
-    """The snapshot job against a store seeded with ``snapshot_store``; returns what it appended."""
+def generate_snapshots(
+    spark: SparkSession, root: str, store_path: str | None = None, edge_path: str | None = None
+) -> DataFrame:
+    """The snapshot job against a store seeded with ``snapshot_store``; returns what it appended.
+
+    The edge table and the site matches are built on the first run and
+    reused by later ones, so a run costs one KPI aggregation over its readings.
+    """
     store = SnapshotStore(spark, store_path or work_folder(spark, "snapshot_store"), seeds=[stored_snapshots(spark, root)])
-    road = road_edge_table(spark, root)
-    return run_snapshot_job(spark, enriched_readings(spark, root), segment_pairs(spark, root), road, store)
+    road = road_edge_table(spark, root, edge_path)
+    pairs = segment_pairs(spark, root, edge_path)
+    return run_snapshot_job(spark, enriched_readings(spark, root), pairs, road, store)

@@ -24,7 +24,7 @@ def start_enrichment_stream(spark: SparkSession, raw_stream: DataFrame, sites: D
         .partitionBy("tag")
         .option("checkpointLocation", f"{out}/_checkpoints/enriched")
         .trigger(availableNow=True)
-        .start(f"{out}/enriched")
+        .start(f"{out}/readings/kind=enriched")
     )
     q2 = (
         rejected.writeStream.format("parquet")

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from trafficmesh.operators import cleaning, enrichment, matching
 from trafficmesh.operators.joins import fits_broadcast
-from trafficmesh.operators.snapshots import attach_lines, nest_features
+from trafficmesh.operators.snapshots import lines_with_bbox, nest_snapshots
 from trafficmesh.plans.snapshots import segment_pairs, simplified_lines, stored_snapshots
 from trafficmesh.plans.network import road_edge_table
 from trafficmesh.schemas import KPI_READING_COLUMNS, RAW_READINGS, SNAPSHOT_KEY
@@ -49,10 +49,10 @@ def first_delivery_snapshots(
     wide = matching.segment_kpi_wide(enriched, pairs_named, kpi_columns, extra_keys=("received_at",))
     first = wide.groupBy("timestamp").agg(F.min("received_at").alias("received_at"))
     wide = wide.join(_broadcast_if_small(first), ["timestamp", "received_at"], "left_semi")
-    lines = simplified_lines(road, wide.select("geom_id"))
-    long = matching.unpivot_kpis(attach_lines(wide, lines), kpi_columns, keep=("coordinates", "received_at"))
-    long = long.join(_broadcast_if_small(stored_keys), list(SNAPSHOT_KEY), "left_anti")
-    return nest_features(long, extra_keys=("received_at",))
+    wide = wide.checkpoint(eager=True)
+    lines = lines_with_bbox(simplified_lines(road, wide.select("geom_id"))).checkpoint(eager=True)
+    snaps = nest_snapshots(wide, lines, kpi_columns, extra_keys=("received_at",))
+    return snaps.join(_broadcast_if_small(stored_keys), list(SNAPSHOT_KEY), "left_anti")
 
 
 def process_deliveries(
