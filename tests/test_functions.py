@@ -106,3 +106,37 @@ def test_tooltip(spark):
     assert out[0] == "<b>Street:</b> Weg<br><b>Average Speed (km/h):</b> 1.00"
     assert out[1].endswith("Number of Vehicles:</b> N/A")
     assert out[2].startswith("<b>Street:</b> null<br>")
+
+
+def test_small_helpers(spark):
+    from trafficmesh.functions.geometry import make_point
+    from trafficmesh.functions.names import split_kpi_key
+    from trafficmesh.functions.timefmt import range_bound
+
+    df = spark.createDataFrame([("cars_avg_speed", dt.date(2024, 12, 1), 7), ("all_number_of_vehicles", dt.date(2024, 12, 1), 24)],
+                               "key string, day date, hour int")
+    out = df.select(split_kpi_key(F.col("key")).alias("k"), range_bound(F.col("day"), F.col("hour")).alias("b"),
+                    make_point(F.lit(13.4), F.lit(52.5)).alias("p")).collect()
+    assert (out[0].k.vehicle_type, out[0].k.kpi_type) == ("cars", "avg_speed")
+    assert (out[1].k.vehicle_type, out[1].k.kpi_type) == ("all", "number_of_vehicles")
+    assert out[0].b == "2024-12-01 07:00" and out[1].b is None
+    assert (out[0].p.x, out[0].p.y) == (13.4, 52.5)
+
+
+def test_read_frames_keeps_newest_batch_in_order(spark, data_dir):
+    import os
+
+    from trafficmesh.operators.frames import read_frames
+    from trafficmesh.sources.tables import read_table
+
+    st = read_table(spark, os.path.join(data_dir, "odd"), "snapshot_store")
+    frames = read_frames(st, "all", "number_of_vehicles").collect()
+    stamps = [r.timestamp for r in frames]
+    assert stamps == sorted(set(stamps))
+    newest = {
+        r.timestamp: r.m
+        for r in st.where("vehicle_type = 'all' AND kpi_type = 'number_of_vehicles'").groupBy("timestamp").agg(F.max("batch_id").alias("m")).collect()
+    }
+    assert set(stamps) == set(newest)
+    assert all(r.feature_collection.type == "FeatureCollection" for r in frames)
+    assert read_frames(st, "all", "no_such_kpi").count() == 0

@@ -31,3 +31,8 @@ def point_segment_distance(px: Column, py: Column, ax: Column, ay: Column, bx: C
     t = F.when(len2 > 0, ((px - ax) * dx + (py - ay) * dy) / F.when(len2 > 0, len2)).otherwise(F.lit(0.0))
     t = F.greatest(F.lit(0.0), F.least(F.lit(1.0), t))
     return F.hypot(px - ax - t * dx, py - ay - t * dy)
+
+
+def make_point(lon: Column, lat: Column) -> Column:
+    """A WGS84 point ``struct<x, y>``, longitude first."""
+    return F.struct(lon.alias("x"), lat.alias("y"))

@@ -25,3 +25,12 @@ def display_name(names: Column) -> Column:
     list gives ``''`` and a null list gives null.
     """
     return F.array_join(F.array_sort(F.array_distinct(names)), ", ")
+
+
+def split_kpi_key(key: Column) -> Column:
+    """``struct<vehicle_type, kpi_type>`` from a combined code such as ``cars_avg_speed``.
+
+    Only the first underscore separates the parts (Spark's split limit counts parts).
+    """
+    parts = F.split(key, "_", 2)
+    return F.struct(parts[0].alias("vehicle_type"), parts[1].alias("kpi_type"))

@@ -37,3 +37,8 @@ def label_day(label: Column) -> Column:
 def label_hour(label: Column) -> Column:
     """The hour of day of an hour label."""
     return F.substring(label, 12, 2).cast("int")
+
+
+def range_bound(day: Column, hour: Column) -> Column:
+    """Label of a chosen day and hour of day, used as a range bound; hour 24 is rejected (null)."""
+    return F.when(valid_hour(hour), hour_label(day, hour))

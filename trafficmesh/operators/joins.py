@@ -11,8 +11,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Rows a dimension may have to be broadcast (a few tens of MB at most).
-BROADCAST_MAX_ROWS = 2_000_000
+# Rows a dimension may have to be broadcast (about 100 bytes each: some 100 MB at most).
+BROADCAST_MAX_ROWS = 1_000_000
 # A fact key with more rows than this is split over SALT_BUCKETS tasks.
 HOT_KEY_MIN_ROWS = 5_000_000
 SALT_BUCKETS = 32
