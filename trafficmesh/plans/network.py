@@ -29,18 +29,22 @@ def default_edge_table_path(spark: SparkSession, root: str) -> str:
     return f"{checkpoint_root(spark)}/trafficmesh/road_edges/{digest}"
 
 
-def road_edge_table(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
-    """The road edge table, built and written once, then reused by later runs.
+def materialized_edges(spark: SparkSession, edges: DataFrame, nodes: DataFrame, path: str) -> DataFrame:
+    """The edge table of graph ``edges``/``nodes`` at ``path``: built and written once, then reused.
 
     The table is rebuilt only when ``path`` holds no finished write.
     """
-    path = path or default_edge_table_path(spark, root)
     if not written_completely(spark, path):
-        edges = network.road_edges(graph_edges(spark, root), graph_nodes(spark, root))
-        edges.write.mode("overwrite").parquet(path)
+        network.road_edges(edges, nodes).write.mode("overwrite").parquet(path)
     return spark.read.schema(ROAD_EDGES).parquet(path).select(*[f.name for f in ROAD_EDGES.fields])
 
 
+def road_edge_table(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
+    """The road edge table of the graph tables in ``root``, built once and reused by later runs."""
+    path = path or default_edge_table_path(spark, root)
+    return materialized_edges(spark, graph_edges(spark, root), graph_nodes(spark, root), path)
+
+
 def materialize_road_edges(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
     """Build the edge table into ``path`` (a new work folder by default) and read it back."""
     return road_edge_table(spark, root, path or work_folder(spark, "road_edges"))
@@ -72,7 +76,11 @@ def utm_to_wgs84(spark: SparkSession, root: str) -> DataFrame:
 
 def site_positions(spark: SparkSession, root: str) -> DataFrame:
     """Distinct located detector positions ``(lon, lat)``."""
-    sites = read_table(spark, root, "detector_sites")
+    return positions_of(read_table(spark, root, "detector_sites"))
+
+
+def positions_of(sites: DataFrame) -> DataFrame:
+    """Distinct located positions ``(lon, lat)`` of a site table."""
     return (
         sites.where(F.col("LAENGE_WGS84").isNotNull() & F.col("BREITE_WGS84").isNotNull())
         .select(F.col("LAENGE_WGS84").alias("lon"), F.col("BREITE_WGS84").alias("lat"))
@@ -97,9 +105,16 @@ def site_matches(spark: SparkSession, root: str, edge_path: str | None = None) -
     thus cost a small join; an unchanged site table costs one anti-join.
     """
     edge_path = edge_path or default_edge_table_path(spark, root)
-    road = road_edge_table(spark, root, edge_path)
+    return matches_for(spark, site_positions(spark, root), road_edge_table(spark, root, edge_path), edge_path)
+
+
+def matches_for(spark: SparkSession, positions: DataFrame, road: DataFrame, edge_path: str) -> DataFrame:
+    """Nearest pairs of ``positions`` against the edge table written at ``edge_path``.
+
+    Pairs are stored beside that table and extended only for positions that
+    have none yet.
+    """
     store = f"{edge_path.rstrip('/')}_matches"
-    positions = site_positions(spark, root)
     known = None
     if path_exists(spark, store):
         known = spark.read.schema(_MATCH_SCHEMA).parquet(store)

@@ -141,3 +141,35 @@ def generate_snapshots(
     road = road_edge_table(spark, root, edge_path)
     pairs = segment_pairs(spark, root, edge_path)
     return run_snapshot_job(spark, enriched_readings(spark, root), pairs, road, store)
+
+
+def snapshots_from_files(
+    spark: SparkSession,
+    deliveries: str,
+    workbooks: str,
+    graphml: str,
+    store: SnapshotStore,
+    edge_path: str,
+    sheet: str | None = None,
+) -> DataFrame:
+    """The snapshot job from raw files: CSV deliveries, site workbooks and GraphML road graphs.
+
+    Deliveries are bound by header name; a KPI column missing from them
+    yields no snapshots for that KPI. The edge table and site matches are
+    written beside ``edge_path`` on the first run and reused afterwards.
+    Returns the rows appended to ``store``.
+    """
+    from trafficmesh.plans.network import matches_for, materialized_edges, positions_of
+    from trafficmesh.sources.deliveries import missing_kpi_columns, read_readings_csv
+    from trafficmesh.sources.graphml import read_graphml
+    from trafficmesh.sources.workbooks import DEFAULT_SHEET, read_site_workbooks
+    from trafficmesh.operators import cleaning, enrichment
+
+    header = spark.read.csv(deliveries, sep=";", header=True)
+    kpis = [c for c in KPI_READING_COLUMNS if c not in missing_kpi_columns(header)]
+    sites = read_site_workbooks(spark, workbooks, sheet or DEFAULT_SHEET).checkpoint(eager=True)
+    nodes, edges = read_graphml(spark, graphml)
+    road = materialized_edges(spark, edges, nodes, edge_path)
+    pairs = matching.named_pairs(matches_for(spark, positions_of(sites), road, edge_path), road)
+    enriched = enrichment.enrich_readings(cleaning.clean_readings(read_readings_csv(spark, deliveries)), sites)
+    return run_snapshot_job(spark, enriched, pairs, road, store, kpis)
