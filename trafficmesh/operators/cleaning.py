@@ -6,15 +6,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trafficmesh.functions.timefmt import parse_day, valid_hour
+from trafficmesh.operators.joins import sized_join
 from trafficmesh.schemas import CLEAN_READINGS, COUNT_COLUMNS, KPI_READING_COLUMNS, RAW_READINGS
 
 _REASON = "_reason"
 
 
+def day_dictionary(raw: DataFrame) -> DataFrame:
+    """``tag, _day``: every distinct day text parsed once.
+
+    A table holds few distinct day texts (days times spellings), so parsing
+    them once and looking the result up is far cheaper than parsing every
+    row. The dictionary is checkpointed: one pass over the ``tag`` column.
+    """
+    texts = raw.select("tag").where(F.col("tag").isNotNull()).distinct()
+    return texts.select("tag", parse_day(F.col("tag")).alias("_day")).checkpoint(eager=True)
+
+
 def _with_reason(raw: DataFrame) -> DataFrame:
-    day = parse_day(F.col("tag"))
+    if raw.isStreaming:
+        with_day = raw.withColumn("_day", parse_day(F.col("tag")))
+    else:
+        with_day = sized_join(raw, day_dictionary(raw), ["tag"], "left")
+    day = F.col("_day")
     reason = F.when(day.isNull(), F.lit("bad_tag")).when(~valid_hour(F.col("stunde")), F.lit("bad_hour"))
-    return raw.withColumn("_day", day).withColumn(_REASON, reason)
+    return with_day.withColumn(_REASON, reason)
 
 
 def _nan_to_null(name: str, dtype: str):
