@@ -14,7 +14,7 @@ from trafficmesh.operators.simplify import DEFAULT_TOLERANCE, simplify_geometrie
 from trafficmesh.operators.snapshots import lines_with_bbox, nest_snapshots
 from trafficmesh.plans.network import road_edge_table, site_matches
 from trafficmesh.plans.readings import enriched_readings
-from trafficmesh.schemas import KPI_COLUMNS, KPI_READING_COLUMNS, SNAPSHOT_KEY
+from trafficmesh.schemas import KPI_COLUMNS, KPI_READING_COLUMNS, SNAPSHOT, SNAPSHOT_KEY
 from trafficmesh.sources.snapshot_store import SnapshotStore
 from trafficmesh.sources.tables import read_table, work_folder
 
@@ -56,6 +56,19 @@ def simplify_matched_geometries(spark: SparkSession, root: str, tolerance: float
     return simplified_lines(road_edge_table(spark, root), geoms, tolerance)
 
 
+def fully_stored_hours(stored_keys: DataFrame, kpi_columns: Sequence[str] = KPI_READING_COLUMNS) -> DataFrame:
+    """Hour labels whose snapshots for every produced KPI are already stored."""
+    produced = [F.concat_ws("/", F.lit(v), F.lit(k)) for v, k, c in KPI_COLUMNS if c in kpi_columns]
+    kpi_code = F.concat_ws("/", F.col("vehicle_type"), F.col("kpi_type"))
+    return (
+        stored_keys.where(kpi_code.isin(*produced))
+        .groupBy("timestamp")
+        .agg(F.count_distinct(kpi_code).alias("_n"))
+        .where(F.col("_n") >= len(produced))
+        .select("timestamp")
+    )
+
+
 def snapshots_from(
     enriched: DataFrame,
     pairs_named: DataFrame,
@@ -71,18 +84,8 @@ def snapshots_from(
     key, so the anti-join is cheap).
     """
     if stored_keys is not None:
-        produced = [F.concat_ws("/", F.lit(v), F.lit(k)) for v, k, c in KPI_COLUMNS if c in kpi_columns]
-        kpi_code = F.concat_ws("/", F.col("vehicle_type"), F.col("kpi_type"))
-        full_hours = (
-            stored_keys.where(kpi_code.isin(*produced))
-            .groupBy("timestamp")
-            .agg(F.count_distinct(kpi_code).alias("_n"))
-            .where(F.col("_n") >= len(produced))
-            .select("timestamp")
-        )
         labelled = enriched.withColumn("timestamp", hour_label(F.col("tag"), F.col("hour")))
-        enriched = _anti(labelled, full_hours, ["timestamp"]).drop("timestamp")
-    # The reduced table feeds the geometry lookup and the nesting: materialise it once.
+        enriched = _anti(labelled, fully_stored_hours(stored_keys, kpi_columns), ["timestamp"]).drop("timestamp")
     wide = matching.segment_kpi_wide(enriched, pairs_named, kpi_columns).checkpoint(eager=True)
     lines = lines_with_bbox(simplified_lines(road, wide.select("geom_id"), tolerance)).checkpoint(eager=True)
     snaps = nest_snapshots(wide, lines, kpi_columns)
@@ -122,8 +125,13 @@ def run_snapshot_job(
     The batch id is one more than any id the store holds or has reserved, so
     a restarted run reuses the id of an uncommitted attempt and replaces it.
     """
+    stored_keys = store.keys().checkpoint(eager=True)
+    hours = enriched.select(hour_label(F.col("tag"), F.col("hour")).alias("timestamp")).distinct()
+    if _anti(hours, fully_stored_hours(stored_keys, kpi_columns), ["timestamp"]).limit(1).count() == 0:
+        # Every input hour is stored for every KPI: nothing to compute or append.
+        return spark.createDataFrame([], SNAPSHOT)
     batch_id = store.last_batch_id() + 1
-    new = snapshots_from(enriched, pairs_named, road, kpi_columns, stored_keys=store.keys())
+    new = snapshots_from(enriched, pairs_named, road, kpi_columns, stored_keys=stored_keys)
     run = f"batch-{batch_id}"
     store.append(new.withColumn("batch_id", F.lit(batch_id).cast("bigint")), run, batch_id)
     return store.run_rows(run)
