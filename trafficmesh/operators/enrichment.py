@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trafficmesh.operators.joins import sized_join
-from trafficmesh.schemas import CLEAN_READINGS, ENRICHED_READINGS, SITE_COLUMNS
+from trafficmesh.schemas import CLEAN_READINGS, SITE_COLUMNS
 
 
 def located_sites(sites: DataFrame) -> DataFrame:
@@ -122,7 +122,3 @@ def column_profile(df: DataFrame) -> DataFrame:
 def preview_rows(df: DataFrame, n: int = 5) -> DataFrame:
     """First ``n`` rows ordered by every column ascending, nulls first (a distributed top-k)."""
     return df.orderBy(*[F.col(f"`{c}`").asc_nulls_first() for c in df.columns]).limit(n)
-
-
-def enriched_schema_columns() -> list[str]:
-    return [f.name for f in ENRICHED_READINGS.fields]

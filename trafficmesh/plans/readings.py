@@ -169,5 +169,3 @@ def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
         )
     )
 
-
-CLEAN_COLUMNS = [f.name for f in CLEAN_READINGS.fields]

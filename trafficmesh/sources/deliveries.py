@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trafficmesh.schemas import RAW_READINGS
+from trafficmesh.schemas import KPI_READING_COLUMNS, RAW_READINGS
 
 
 def _typed(src: str, type_name: str) -> Column:
@@ -43,8 +43,6 @@ def bind_by_name(raw: DataFrame, extra: dict[str, Column] | None = None) -> Data
 
 def missing_kpi_columns(raw: DataFrame) -> list[str]:
     """KPI columns that a delivery does not carry at all."""
-    from trafficmesh.schemas import KPI_READING_COLUMNS
-
     present = {c.lower() for c in raw.columns}
     return [c for c in KPI_READING_COLUMNS if c not in present]
 
