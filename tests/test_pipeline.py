@@ -147,3 +147,44 @@ def test_frames_range_and_positions(spark, root):
     assert [r.timestamp for r in store.frames_in_range(spark, root, None, "1999-01-01 00:00").collect()] == [first]
     pos = store.resolve_frame_range(spark, root, last, first).collect()
     assert all(r.end_idx >= r.start_idx for r in pos)
+
+
+def test_incremental_features_come_from_each_hours_first_delivery(spark, root, work):
+    from pyspark.sql import Window
+
+    edges = os.path.join(work, "edges")
+    pairs = snapshots.segment_pairs(spark, root, edges)
+    road = network.road_edge_table(spark, root, edges)
+    enriched = readings.enriched_readings(spark, root)
+    # Brute force: keep, per hour, the rows of the earliest delivery whose rows reach a named segment.
+    label = F.concat(F.col("tag").cast("string"), F.lit(" "), F.lpad(F.col("hour").cast("string"), 2, "0"), F.lit(":00"))
+    labelled = enriched.withColumn("timestamp", label)
+    named = labelled.join(pairs, ["lon", "lat"]).where(F.coalesce("edge_name", "STRASSE").isNotNull())
+    first = named.groupBy("timestamp").agg(F.min("received_at").alias("received_at"))
+    chosen = labelled.join(first, ["timestamp", "received_at"], "left_semi").drop("timestamp")
+    expected = snapshots.snapshots_from(chosen, pairs, road)
+    stored = snapshots.stored_snapshots(spark, root).select("timestamp", "vehicle_type", "kpi_type").distinct()
+    expected = expected.join(stored, ["timestamp", "vehicle_type", "kpi_type"], "left_anti")
+    appended = snapshot_stream.incremental_snapshots(spark, root, os.path.join(work, "stream_store"))
+
+    def rows(df):
+        return sorted((tuple(r) for r in df.select("timestamp", "vehicle_type", "kpi_type", "features").collect()), key=repr)
+
+    assert rows(appended) == rows(expected)
+    # one batch id per delivery, increasing with delivery time
+    per_key = appended.select("timestamp", "batch_id").distinct()
+    deliveries = first.select("timestamp", "received_at")
+    ordered = per_key.join(deliveries, "timestamp").select("received_at", "batch_id").distinct()
+    assert ordered.groupBy("received_at").count().where("count > 1").count() == 0
+    w = Window.orderBy("received_at")
+    assert ordered.withColumn("prev", F.lag("batch_id").over(w)).where("batch_id <= prev").count() == 0
+
+
+def test_feature_lines_are_the_simplified_geometries(spark, root):
+    simplified = {tuple(tuple(p) for p in r.coordinates) for r in snapshots.simplify_matched_geometries(spark, root).collect()}
+    lines = {
+        tuple(tuple(p) for p in f.geometry.coordinates)
+        for r in snapshots.build_snapshots(spark, root).collect()
+        for f in r.features
+    }
+    assert lines == simplified
