@@ -125,7 +125,7 @@ def run_snapshot_job(
     The batch id is one more than any id the store holds or has reserved, so
     a restarted run reuses the id of an uncommitted attempt and replaces it.
     """
-    stored_keys = store.keys().checkpoint(eager=True)
+    stored_keys = store.keys()
     hours = enriched.select(hour_label(F.col("tag"), F.col("hour")).alias("timestamp")).distinct()
     if _anti(hours, fully_stored_hours(stored_keys, kpi_columns), ["timestamp"]).limit(1).count() == 0:
         # Every input hour is stored for every KPI: nothing to compute or append.
@@ -133,7 +133,7 @@ def run_snapshot_job(
     batch_id = store.last_batch_id() + 1
     new = snapshots_from(enriched, pairs_named, road, kpi_columns, stored_keys=stored_keys)
     run = f"batch-{batch_id}"
-    store.append(new.withColumn("batch_id", F.lit(batch_id).cast("bigint")), run, batch_id)
+    store.append(new.withColumn("batch_id", F.lit(batch_id).cast("bigint")), run, batch_id, reads_store=False)
     return store.run_rows(run)
 
 

@@ -71,7 +71,7 @@ def process_deliveries(
     enriched = enrichment.enrich_readings(cleaning.clean_readings(batch), sites)
     snaps = first_delivery_snapshots(enriched, pairs_named, road, store.keys())
     rows = snaps.join(_broadcast_if_small(numbered), "received_at").drop("received_at")
-    store.append(rows, run, base + n_deliveries)
+    store.append(rows, run, base + n_deliveries, reads_store=False)
 
 
 def incremental_snapshots(spark: SparkSession, root: str, store_path: str | None = None) -> DataFrame:
