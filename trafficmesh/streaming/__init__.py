@@ -8,16 +8,22 @@ stop resumes from the checkpoint without losing or repeating rows.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trafficmesh.sources.files import is_directory
 from trafficmesh.sources.tables import table_path
 
 
 def table_stream(spark: SparkSession, root: str, name: str, schema, files_per_trigger: int | None = None) -> DataFrame:
     """Stream the files of table ``name`` in ``root``, oldest file first.
 
-    A landing folder with one file per delivery is read one delivery per
-    micro-batch when ``files_per_trigger`` is 1.
+    The table may be a single ``<name>.parquet`` file or a folder of that
+    name holding part files (for example a landing folder with one file per
+    delivery, read one delivery per micro-batch when ``files_per_trigger``
+    is 1).
     """
-    reader = spark.readStream.schema(schema).option("pathGlobFilter", table_path("", name).lstrip("/"))
+    reader = spark.readStream.schema(schema)
     if files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", files_per_trigger)
-    return reader.parquet(root)
+    path = table_path(root, name)
+    if is_directory(spark, path):
+        return reader.parquet(path)
+    return reader.option("pathGlobFilter", table_path("", name).lstrip("/")).parquet(root)
