@@ -140,3 +140,19 @@ def test_read_frames_keeps_newest_batch_in_order(spark, data_dir):
     assert set(stamps) == set(newest)
     assert all(r.feature_collection.type == "FeatureCollection" for r in frames)
     assert read_frames(st, "all", "no_such_kpi").count() == 0
+
+
+def test_recommended_settings(spark):
+    from trafficmesh.session import RECOMMENDED, apply_recommended
+
+    before = {k: spark.conf.get(k, None) for k in list(RECOMMENDED) + ["spark.sql.shuffle.partitions"]}
+    try:
+        apply_recommended(spark, shuffle_partitions=8)
+        assert spark.conf.get("spark.sql.adaptive.skewJoin.enabled") == "true"
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
