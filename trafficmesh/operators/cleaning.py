@@ -23,11 +23,11 @@ def day_dictionary(raw: DataFrame) -> DataFrame:
     return texts.select("tag", parse_day(F.col("tag")).alias("_day")).checkpoint(eager=True)
 
 
-def _with_reason(raw: DataFrame) -> DataFrame:
+def _with_reason(raw: DataFrame, days: DataFrame | None = None) -> DataFrame:
     if raw.isStreaming:
         with_day = raw.withColumn("_day", parse_day(F.col("tag")))
     else:
-        with_day = sized_join(raw, day_dictionary(raw), ["tag"], "left")
+        with_day = sized_join(raw, days if days is not None else day_dictionary(raw), ["tag"], "left")
     day = F.col("_day")
     reason = F.when(day.isNull(), F.lit("bad_tag")).when(~valid_hour(F.col("stunde")), F.lit("bad_hour"))
     return with_day.withColumn(_REASON, reason)
@@ -38,15 +38,16 @@ def _nan_to_null(name: str, dtype: str):
     return F.nanvl(col, F.lit(None).cast("double")).alias(name) if dtype == "double" else col.alias(name)
 
 
-def clean_readings(raw: DataFrame) -> DataFrame:
+def clean_readings(raw: DataFrame, days: DataFrame | None = None) -> DataFrame:
     """Typed readings: ``tag`` parsed to a date, ``stunde`` renamed ``hour``, NaN KPIs made null.
 
     Rows whose day or hour cannot be used are left out (see
     :func:`rejected_readings`); sentinels, zero counts, low quality, repeats
-    and re-sends all stay.
+    and re-sends all stay. ``days`` is a :func:`day_dictionary` of ``raw``
+    to share between several outputs of one job.
     """
     types = {f.name: f.dataType.simpleString() for f in RAW_READINGS.fields}
-    out = _with_reason(raw).where(F.col(_REASON).isNull())
+    out = _with_reason(raw, days).where(F.col(_REASON).isNull())
     cols = []
     for field in CLEAN_READINGS.fields:
         if field.name == "tag":
@@ -60,9 +61,9 @@ def clean_readings(raw: DataFrame) -> DataFrame:
     return out.select(*cols)
 
 
-def rejected_readings(raw: DataFrame) -> DataFrame:
+def rejected_readings(raw: DataFrame, days: DataFrame | None = None) -> DataFrame:
     """Quarantine: raw rows with an unusable day (``bad_tag``) or hour (``bad_hour``), unchanged."""
-    out = _with_reason(raw).where(F.col(_REASON).isNotNull())
+    out = _with_reason(raw, days).where(F.col(_REASON).isNotNull())
     return out.select(*[F.col(f.name) for f in RAW_READINGS.fields], F.col(_REASON).alias("reason"))
 
 

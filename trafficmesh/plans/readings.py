@@ -74,7 +74,8 @@ def write_enrichment(spark: SparkSession, raw: DataFrame, sites: DataFrame, out:
     previous = spark.conf.get(dynamic, None)
     spark.conf.set(dynamic, "dynamic")
     try:
-        outcomes = enrichment.enrichment_outcomes(cleaning.clean_readings(raw), sites)
+        days = cleaning.day_dictionary(raw)
+        outcomes = enrichment.enrichment_outcomes(cleaning.clean_readings(raw, days), sites)
         kind = F.when(F.col("reason").isNull(), F.lit("enriched")).otherwise(F.lit("unenriched"))
         (
             outcomes.withColumn("kind", kind)
@@ -84,7 +85,7 @@ def write_enrichment(spark: SparkSession, raw: DataFrame, sites: DataFrame, out:
             .parquet(f"{out}/readings")
         )
         (
-            cleaning.rejected_readings(raw)
+            cleaning.rejected_readings(raw, days)
             .hint("rebalance", "source_file")
             .write.mode("overwrite")
             .partitionBy("source_file")
