@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from trafficmesh.operators import network
 from trafficmesh.operators.nearest import nearest_edges
 from trafficmesh.schemas import ROAD_EDGES
-from trafficmesh.sources.files import path_exists, written_completely
+from trafficmesh.sources.files import path_exists, publish, written_completely
 from trafficmesh.sources.tables import checkpoint_root, read_table, work_folder
 
 
@@ -32,10 +32,14 @@ def default_edge_table_path(spark: SparkSession, root: str) -> str:
 def materialized_edges(spark: SparkSession, edges: DataFrame, nodes: DataFrame, path: str) -> DataFrame:
     """The edge table of graph ``edges``/``nodes`` at ``path``: built and written once, then reused.
 
-    The table is rebuilt only when ``path`` holds no finished write.
+    The table is rebuilt only when ``path`` holds no finished write. It is
+    written to a staging folder and then renamed into place, so concurrent
+    runs never overwrite each other's files; the first to finish wins.
     """
     if not written_completely(spark, path):
-        network.road_edges(edges, nodes).write.mode("overwrite").parquet(path)
+        staged = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex}"
+        network.road_edges(edges, nodes).write.mode("overwrite").parquet(staged)
+        publish(spark, staged, path)
     return spark.read.schema(ROAD_EDGES).parquet(path).select(*[f.name for f in ROAD_EDGES.fields])
 
 
@@ -129,4 +133,6 @@ def matches_for(spark: SparkSession, positions: DataFrame, road: DataFrame, edge
         known = spark.read.schema(_MATCH_SCHEMA).parquet(store)
     if known is None:
         return spark.createDataFrame([], "lon double, lat double, edge_id bigint, dist_m double")
-    return known.join(positions, ["lon", "lat"], "left_semi").select("lon", "lat", "edge_id", "dist_m")
+    # Concurrent runs may have stored the same position twice; pairs are kept once.
+    pairs = known.dropDuplicates(["lon", "lat", "edge_id"])
+    return pairs.join(positions, ["lon", "lat"], "left_semi").select("lon", "lat", "edge_id", "dist_m")

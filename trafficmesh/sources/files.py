@@ -24,3 +24,17 @@ def written_completely(spark: SparkSession, path: str) -> bool:
 def is_directory(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs_path(spark, path)
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())
+
+
+def publish(spark: SparkSession, staged: str, final: str) -> bool:
+    """Move the finished folder ``staged`` to ``final`` unless ``final`` already exists.
+
+    Returns False (and removes ``staged``, which the caller wrote itself)
+    when another writer published ``final`` first.
+    """
+    fs, src = _fs_path(spark, staged)
+    _, dst = _fs_path(spark, final)
+    if not fs.exists(dst) and fs.rename(src, dst):
+        return True
+    fs.delete(src, True)
+    return False
