@@ -167,3 +167,16 @@ def test_salted_join_equals_broadcast_join(spark):
     assert sorted(salted.collect()) == sorted(plain.select(*salted.columns).collect())
     left = sized_join(fact, dim.where("k < 10"), ["k"], "left", max_broadcast_rows=0, hot_key_min_rows=100)
     assert left.count() == fact.join(dim.where("k < 10"), ["k"], "left").count()
+
+
+def test_kpi_table_is_the_same_with_and_without_broadcast(spark, data_dir, tmp_path):
+    from tests.compare import same_rows, spark_rows
+
+    root = os.path.join(data_dir, "sf0.001")
+    edges = str(tmp_path / "edges")
+    enriched = readings.enriched_readings(spark, root)
+    pairs = snapshots.segment_pairs(spark, root, edges)
+    broadcast = snapshots.matching.segment_kpi_wide(enriched, pairs)
+    shuffled = snapshots.matching.segment_kpi_wide(enriched, pairs, max_broadcast_rows=0)
+    ok, why = same_rows(spark_rows(broadcast)[1], spark_rows(shuffled.select(*broadcast.columns))[1])
+    assert ok, why
