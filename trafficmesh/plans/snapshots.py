@@ -20,8 +20,13 @@ from trafficmesh.sources.tables import read_table, work_folder
 
 
 def segment_pairs(spark: SparkSession, root: str, edge_path: str | None = None) -> DataFrame:
-    """Nearest pairs of every site position with edge geometry id and display name."""
-    return matching.named_pairs(site_matches(spark, root, edge_path), road_edge_table(spark, root, edge_path))
+    """Nearest pairs of every site position with edge geometry id and display name.
+
+    The table (one row per position and tied edge) feeds size checks and
+    joins; it is checkpointed once so none of them recomputes it.
+    """
+    road = road_edge_table(spark, root, edge_path)
+    return matching.named_pairs(site_matches(spark, root, edge_path), road).checkpoint(eager=True)
 
 
 def match_readings(spark: SparkSession, root: str) -> DataFrame:

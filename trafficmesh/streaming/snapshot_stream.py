@@ -80,7 +80,7 @@ def incremental_snapshots(spark: SparkSession, root: str, store_path: str | None
     store = SnapshotStore(spark, path, seeds=[stored_snapshots(spark, root)])
     sites = read_table(spark, root, "detector_sites")
     road = road_edge_table(spark, root)
-    pairs_named = segment_pairs(spark, root).checkpoint(eager=True)
+    pairs_named = segment_pairs(spark, root)
 
     def run(batch: DataFrame, epoch: int) -> None:
         process_deliveries(spark, batch, sites, pairs_named, road, store, f"stream-{epoch}")
