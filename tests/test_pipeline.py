@@ -91,10 +91,14 @@ def test_incremental_stream_matches_batch_keys(spark, root, work):
 
 
 def test_streaming_enrichment_equals_batch(spark, root, work):
-    streamed = enrich_stream.stream_enrich_readings(spark, root, os.path.join(work, "enrich_stream"))
+    out = os.path.join(work, "enrich_stream")
+    streamed = enrich_stream.stream_enrich_readings(spark, root, out)
     batch = readings.build_enriched_readings(spark, root, os.path.join(work, "enrich_batch"))
     ok, why = same_rows(spark_rows(streamed)[1], spark_rows(batch)[1])
     assert ok, why
+    quarantined = enrich_stream.stream_rejected_readings(spark, out)
+    ok, why = same_rows(spark_rows(quarantined)[1], spark_rows(readings.rejected_readings(spark, root))[1])
+    assert ok, why
 
 
 def test_enrichment_splits_every_clean_row(spark, root, work):
