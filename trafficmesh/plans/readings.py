@@ -11,6 +11,7 @@ from trafficmesh.operators import cleaning, enrichment
 from trafficmesh.operators.joins import sized_join
 from trafficmesh.schemas import CLEAN_READINGS, ENRICHED_READINGS, RAW_READINGS
 from trafficmesh.sources.deliveries import bind_by_name
+from trafficmesh.sources.files import dynamic_partition_overwrite
 from trafficmesh.sources.tables import read_table, work_folder
 
 
@@ -70,10 +71,7 @@ def write_enrichment(spark: SparkSession, raw: DataFrame, sites: DataFrame, out:
     large days over several tasks and merge small ones, keeping files sized.
     No fact shuffle is needed for the join when the site table fits a broadcast.
     """
-    dynamic = "spark.sql.sources.partitionOverwriteMode"
-    previous = spark.conf.get(dynamic, None)
-    spark.conf.set(dynamic, "dynamic")
-    try:
+    with dynamic_partition_overwrite(spark):
         days = cleaning.day_dictionary(raw)
         outcomes = enrichment.enrichment_outcomes(cleaning.clean_readings(raw, days), sites)
         kind = F.when(F.col("reason").isNull(), F.lit("enriched")).otherwise(F.lit("unenriched"))
@@ -91,11 +89,6 @@ def write_enrichment(spark: SparkSession, raw: DataFrame, sites: DataFrame, out:
             .partitionBy("source_file")
             .parquet(f"{out}/rejected")
         )
-    finally:
-        if previous is None:
-            spark.conf.unset(dynamic)
-        else:
-            spark.conf.set(dynamic, previous)
 
 
 def read_enriched(spark: SparkSession, out: str) -> DataFrame:

@@ -16,6 +16,7 @@ from pyspark.sql import types as T
 
 from trafficmesh.operators.rollups import hourly_rollup
 from trafficmesh.schemas import HOURLY_ROLLUP, INTERVAL_READINGS
+from trafficmesh.sources.files import dynamic_partition_overwrite
 from trafficmesh.sources.tables import work_folder
 from trafficmesh.streaming import table_stream
 
@@ -38,14 +39,10 @@ def _process(spark: SparkSession, out: str, per_hour: int, min_share: float):
             return
         log = spark.read.schema(_LOG_SCHEMA).option("basePath", f"{out}/intervals").parquet(f"{out}/intervals")
         touched = log.where(F.col("tag").isin(days)).select(*[f.name for f in INTERVAL_READINGS.fields])
-        dynamic = "spark.sql.sources.partitionOverwriteMode"
-        spark.conf.set(dynamic, "dynamic")
-        try:
+        with dynamic_partition_overwrite(spark):
             hourly_rollup(touched, per_hour, min_share).write.mode("overwrite").partitionBy("tag").parquet(
                 f"{out}/hourly"
             )
-        finally:
-            spark.conf.unset(dynamic)
 
     return run
 
