@@ -192,3 +192,25 @@ def test_feature_lines_are_the_simplified_geometries(spark, root):
         for f in r.features
     }
     assert lines == simplified
+
+
+def test_enrichment_rerun_replaces_only_its_days(spark, root, work):
+    out = os.path.join(work, "enrich_rerun")
+    raw = readings.raw_readings(spark, root)
+    sites = readings.detector_sites(spark, root)
+    readings.write_enrichment(spark, raw, sites, out)
+    before = readings.read_enriched(spark, out)
+    day = before.agg(F.min("tag")).first()[0]
+    per_day = {r.tag: r["count"] for r in before.groupBy("tag").count().collect()}
+    # Rerun with only the first day's deliveries, counts changed: that day is replaced, others stay.
+    first_day = raw.where(F.try_to_date(F.col("tag"), "d.M.yyyy") == F.lit(day)).withColumn(
+        "q_kfz_det_hr", F.col("q_kfz_det_hr") + 1000
+    )
+    readings.write_enrichment(spark, first_day, sites, out)
+    after = readings.read_enriched(spark, out)
+    counts = {r.tag: r["count"] for r in after.groupBy("tag").count().collect()}
+    assert counts == per_day
+    assert after.where(F.col("tag") == F.lit(day)).agg(F.min("q_kfz_det_hr")).first()[0] >= 999
+    other = after.where(F.col("tag") != F.lit(day))
+    ok, why = same_rows(spark_rows(other)[1], spark_rows(before.where(F.col("tag") != F.lit(day)))[1])
+    assert ok, why
