@@ -2,14 +2,16 @@
 
 Intervals may arrive days after their hour, so an hour's row must be
 revised when more intervals come in. Each micro-batch is appended to an
-interval log (one folder per micro-batch, rewritten if the batch is
-replayed), and the rollup is recomputed for the days the batch touched and
-written with dynamic partition overwrite. The hourly table thus keeps one
+interval log (a new folder per attempt; a replayed batch only adds exact
+copies, which the rollup counts once), and the rollup is recomputed for the
+days the batch touched and written with dynamic partition overwrite. The hourly table thus keeps one
 row per detector hour that always reflects every interval received so far.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,7 +23,7 @@ from trafficmesh.sources.tables import work_folder
 from trafficmesh.streaming import table_stream
 
 _LOG_SCHEMA = T.StructType(
-    list(INTERVAL_READINGS.fields) + [T.StructField("epoch", T.LongType()), T.StructField("tag", T.DateType())]
+    list(INTERVAL_READINGS.fields) + [T.StructField("epoch", T.StringType()), T.StructField("tag", T.DateType())]
 )
 
 
@@ -31,7 +33,7 @@ def _process(spark: SparkSession, out: str, per_hour: int, min_share: float):
             batch.withColumn("tag", F.to_date("interval_start"))
             .write.mode("overwrite")
             .partitionBy("tag")
-            .parquet(f"{out}/intervals/epoch={epoch}")
+            .parquet(f"{out}/intervals/epoch={epoch}.{uuid.uuid4().hex}")
         )
         # The days one micro-batch touches: a short list of dates.
         days = [r[0] for r in batch.select(F.to_date("interval_start")).distinct().collect() if r[0] is not None]
