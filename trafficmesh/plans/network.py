@@ -38,7 +38,7 @@ def materialized_edges(spark: SparkSession, edges: DataFrame, nodes: DataFrame,
     """
     if not written_completely(spark, path):
         staged = f"{path.rstrip('/')}.staging-{uuid.uuid4().hex}"
-        network.road_edges(edges, nodes).write.mode("overwrite").parquet(staged)
+        network.road_edges(edges, nodes).write.mode("errorifexists").parquet(staged)
         publish(spark, staged, path)
     return spark.read.schema(ROAD_EDGES).parquet(path).select(*[f.name for f in ROAD_EDGES.fields])
 
@@ -129,7 +129,7 @@ def matches_for(spark: SparkSession, positions: DataFrame, road: DataFrame, edge
     if todo.limit(1).count() > 0:
         fresh = nearest_edges(todo, road)
         run = uuid.uuid4().hex
-        fresh.write.mode("overwrite").parquet(f"{store}/run={run}")
+        fresh.write.mode("errorifexists").parquet(f"{store}/run={run}")
         known = spark.read.schema(_MATCH_SCHEMA).parquet(store)
     if known is None:
         return spark.createDataFrame([], "lon double, lat double, edge_id bigint, dist_m double")

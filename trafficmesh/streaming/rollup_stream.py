@@ -31,7 +31,7 @@ def _process(spark: SparkSession, out: str, per_hour: int, min_share: float):
     def run(batch: DataFrame, epoch: int) -> None:
         (
             batch.withColumn("tag", F.to_date("interval_start"))
-            .write.mode("overwrite")
+            .write.mode("errorifexists")
             .partitionBy("tag")
             .parquet(f"{out}/intervals/epoch={epoch}.{uuid.uuid4().hex}")
         )
