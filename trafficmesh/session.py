@@ -20,6 +20,20 @@ RECOMMENDED = {
 }
 
 
+# Settings read when the Spark context starts (pass them to the session builder):
+# checkpoint files of finished jobs are removed once their data is no longer referenced.
+STARTUP = {
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+
+
+def builder_with_recommended(builder: SparkSession.Builder) -> SparkSession.Builder:
+    """Add the start-up and runtime settings to a session builder."""
+    for key, value in {**STARTUP, **RECOMMENDED}.items():
+        builder = builder.config(key, value)
+    return builder
+
+
 def apply_recommended(spark: SparkSession, shuffle_partitions: int | None = None) -> SparkSession:
     """Set the recommended runtime settings on ``spark``.
 
