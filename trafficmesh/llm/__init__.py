@@ -15,3 +15,10 @@ table of a data folder:
 * ``packing``           token sequences with least slack
 * ``ngram_join``        groups of documents with nearly equal n-gram sets
 """
+
+import sys
+
+from pyspark import cloudpickle
+
+# Executors need not have this package installed: its functions travel by value.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
