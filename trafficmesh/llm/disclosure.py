@@ -158,6 +158,7 @@ def locate_personal_data(docs: DataFrame) -> DataFrame:
     share one get the terms of both.
     """
     checkpoint_root(docs.sparkSession)
+    docs = docs.select("doc_id", "text")
     found = _scan(docs).checkpoint()
     holders = found.where(F.size("near") > 0)
     terms = disclosing_terms(docs, found)
@@ -175,7 +176,8 @@ def remove_personal_data(docs: DataFrame) -> DataFrame:
     columns = docs.columns
     place = columns.index("text")
     found = locate_personal_data(docs).where((F.size("spans") > 0) | (F.size("terms") > 0)).dropDuplicates(["doc_id"])
-    joined = docs.drop("spans", "terms").join(found, "doc_id", "left").select(*[F.col(f"`{c}`") for c in columns], "spans", "terms")
+    found = found.withColumnsRenamed({"spans": "_spans", "terms": "_terms"})
+    joined = docs.join(found, "doc_id", "left").select(*[F.col(f"`{c}`") for c in columns], "_spans", "_terms")
     schema = StructType([StructField("text", StringType()) if f.name == "text" else f for f in docs.schema.fields])
 
     def clean(text: str | None, spans: list[dict] | None, terms: list[dict] | None) -> str | None:

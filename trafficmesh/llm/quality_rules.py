@@ -25,11 +25,11 @@ WINDOW = 8
 
 # Rates that grow as text gets worse; every rule has the same grid of cutoffs.
 RULES = {
-    "symbol_rate": F.col("n_symbols") / F.col("word_chars"),
-    "capital_rate": F.col("n_capitals") / F.col("word_chars"),
-    "exclamation_rate": F.col("n_exclamations") / F.col("word_chars"),
-    "repeated_line_rate": F.col("n_dup_lines") / F.col("n_lines"),
-    "repeated_word_rate": F.col("n_repeat_words") / F.col("n_words"),
+    "symbol_rate": "try_divide(n_symbols, word_chars)",
+    "capital_rate": "try_divide(n_capitals, word_chars)",
+    "exclamation_rate": "try_divide(n_exclamations, word_chars)",
+    "repeated_line_rate": "try_divide(n_dup_lines, n_lines)",
+    "repeated_word_rate": "try_divide(n_repeat_words, n_words)",
 }
 GRID = [round(0.01 * 1.4**i, 4) for i in range(13)]
 
@@ -93,7 +93,7 @@ def measure(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", str
 def _ln_factorial(n: Column) -> Column:
     """ln(n!) by Stirling's series at n + 8, exact to about 12 digits."""
     x = n + F.lit(8.0)
-    series = x * F.log(x) - x + F.log(2 * math.pi * x) / 2 + 1 / (12 * x) - 1 / (360 * x * x * x)
+    series = x * F.log(x) - x + F.log(2 * math.pi * x) / 2 + 1 / (12 * x) - 1 / (360 * x**3) + 1 / (1260 * x**5)
     steps = F.lit(0.0)
     for i in range(1, 9):
         steps = steps + F.log(n + F.lit(float(i)))
@@ -134,7 +134,7 @@ def select_cutoffs(
     good one it rejects. ``labels`` has ``doc_id`` and ``quality`` (1: good);
     other values are ignored.
     """
-    rates = F.array(*[F.struct(F.lit(name).alias("rule"), F.coalesce(rate, F.lit(0.0)).alias("rate")) for name, rate in RULES.items()])
+    rates = F.array(*[F.struct(F.lit(name).alias("rule"), F.coalesce(F.expr(rate), F.lit(0.0)).alias("rate")) for name, rate in RULES.items()])
     labelled = (
         measures.join(labels.where("quality in (0, 1)").select("doc_id", "quality"), "doc_id")
         .select("stratum", "quality", F.inline(rates))
@@ -170,7 +170,7 @@ def apply_rules(measures: DataFrame, cutoffs: DataFrame) -> DataFrame:
     base = (F.col("n_words") < 20) | (100 * F.col("n_repeat_words") > 30 * F.col("n_words"))
     rejected = F.lit(False)
     for name, rate in RULES.items():
-        rejected = rejected | F.coalesce(rate > F.col(f"{name}_cutoff"), F.lit(False))
+        rejected = rejected | F.coalesce(F.expr(rate) > F.col(f"{name}_cutoff"), F.lit(False))
     return sized_join(measures, cutoffs, ["stratum"], "left").withColumns(
         {"base_failed": base, "kept": ~base & ~rejected}
     )

@@ -23,6 +23,7 @@ import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from trafficmesh.llm.byte_text import RangeHasher, text_chunks
 from trafficmesh.sources.tables import checkpoint_root, read_table
@@ -180,6 +181,7 @@ def find_repeated(docs: DataFrame, length: int = 400) -> DataFrame:
     across texts. ``doc_id`` must be a unique integer.
     """
     checkpoint_root(docs.sparkSession)
+    docs = docs.select("doc_id", "text")
     runs = compare_neighbours(_suffix_runs(docs, length))
     unclear = _spans_by_document(runs.where("different"))
     windows = compare_neighbours(_single_windows(docs.join(unclear, "doc_id"), length))
@@ -189,20 +191,19 @@ def find_repeated(docs: DataFrame, length: int = 400) -> DataFrame:
 def remove_repeated(docs: DataFrame, length: int = 400) -> DataFrame:
     """Remove from ``text`` every byte that a repeated string of ``length`` bytes covers.
 
-    All columns of ``docs`` stay; added are ``n_bytes``, ``n_removed``,
-    ``n_spans`` (removed stretches) and ``kept_sha256``, the hash of what is
-    left. Where a cut splits a character, ``text`` loses its other bytes too.
+    All columns of ``docs`` stay, but for any with the names added here:
+    ``n_bytes``, ``n_removed``, ``n_spans`` (removed stretches) and
+    ``kept_sha256``, the hash of what is left. Where a cut splits a character, ``text`` loses its other bytes too.
     A null text stays null and counts as empty. Rows without a ``doc_id``
     keep their text; of rows with one id, each is cut as if alone.
     """
-    spans = find_repeated(docs.where("doc_id is not null"), length)
+    repeated = find_repeated(docs.where("doc_id is not null"), length).withColumnRenamed("spans", "_repeated")
     added = ["n_bytes", "n_removed", "n_spans", "kept_sha256"]
-    docs = docs.drop(*added, "spans")
-    joined = docs.join(spans, "doc_id", "left").select(*[F.col(f"`{c}`") for c in docs.columns], "spans")
+    docs = docs.drop(*added)
+    joined = docs.join(repeated, "doc_id", "left").select(*[F.col(f"`{c}`") for c in docs.columns], "_repeated")
     place = docs.columns.index("text")
-    schema = docs.select([F.col(f"`{c}`") for c in docs.columns]).schema
-    for name, kind in zip(added, ["long", "long", "long", "string"], strict=True):
-        schema = schema.add(name, kind)
+    counts = "n_bytes long, n_removed long, n_spans long, kept_sha256 string"
+    schema = StructType([*docs.schema.fields, *StructType.fromDDL(counts).fields])
 
     def cut(text: str | None, spans: list[dict] | None) -> tuple:
         data = (text or "").encode()
