@@ -190,13 +190,10 @@ def _lists(keys: DataFrame) -> DataFrame:
     return ordered.mapInArrow(lists, "list long, block long, set_id long")
 
 
-def link_sets(
-    ids: np.ndarray, sets: list[np.ndarray], threshold: float, group: np.ndarray
-) -> list[tuple[int, int]]:
+def link_sets(ids: np.ndarray, sets: list[np.ndarray], threshold: float) -> list[tuple[int, int]]:
     """Links that connect whatever the threshold connects among ``sets``, at most one per set.
 
-    ``group`` says which sets are connected already, and is brought up to
-    date. Every pair is compared unless links so far connect it.
+    Every pair is compared unless earlier links already connect it.
     """
     sizes = np.array([len(s) for s in sets])
     owner = np.repeat(np.arange(len(sets)), sizes)
@@ -206,7 +203,7 @@ def link_sets(
     # The global order of n-grams in fragments: partial overlaps are counted in each and summed.
     cuts = np.searchsorted(grams, np.arange(1, COUNT_FRAGMENTS, dtype=np.uint64) << np.uint64(61))
     tokens = np.split(token, np.cumsum(sizes)[:-1])
-    links = []
+    group, links = np.arange(len(sets)), []
     for i in range(len(sets) - 1):
         if (group[i + 1 :] == group[i]).all():
             continue
@@ -220,44 +217,35 @@ def link_sets(
         for j in np.flatnonzero(near):
             if group[j] != group[i]:
                 links.append((int(ids[i]), int(ids[j])))
-                both = group[i], group[j]
-                group[np.isin(group, both)] = min(both)
+                group[group == group[j]] = group[i]
     return links
 
 
 def _links(members: DataFrame, threshold: float) -> DataFrame:
-    """Each set of a list with the least set it is connected with (``a``, ``b``), links within the list included.
-
-    ``members`` has ``list``, ``x``, ``y``, ``set_id``, ``known`` (the least
-    set it was connected with before) and ``grams``.
-    """
+    """Links between the sets of each list; ``members`` has ``list``, ``x``, ``y``, ``set_id`` and ``grams``."""
 
     def links(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        key, ids, known, sets = None, [], [], []
+        key, ids, sets = None, [], []
 
         def close() -> Iterator[pa.RecordBatch]:
-            if ids:
-                group = np.array(known)
-                found = link_sets(np.array(ids), sets, threshold, group) if len(ids) > 1 else []
-                # A link ties the groups that its two sets were in.
-                a, b = ids + [x for x, _ in found], group.tolist() + [y for _, y in found]
+            if len(ids) > 1 and (found := link_sets(np.array(ids), sets, threshold)):
+                a, b = zip(*found, strict=True)
                 yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()), pa.array(b, pa.int64())], ["a", "b"])
 
         for batch in batches:
-            grams = batch.column(5)
+            grams = batch.column(4)
             values, offsets = grams.values.to_numpy().view(np.uint64), grams.offsets.to_numpy()
-            rows = zip(*[batch.column(i).to_pylist() for i in range(5)], strict=True)
-            for i, (number, x, y, one, before) in enumerate(rows):
+            rows = zip(*[batch.column(i).to_pylist() for i in range(4)], strict=True)
+            for i, (number, x, y, one) in enumerate(rows):
                 if (number, x, y) != key:
                     yield from close()
-                    key, ids, known, sets = (number, x, y), [], [], []
+                    key, ids, sets = (number, x, y), [], []
                 ids.append(one)
-                known.append(before)
                 sets.append(values[offsets[i] : offsets[i + 1]].copy())
         yield from close()
 
     ordered = members.repartition("list", "x", "y").sortWithinPartitions("list", "x", "y", "set_id")
-    return ordered.select("list", "x", "y", "set_id", "known", "grams").mapInArrow(links, "a long, b long")
+    return ordered.select("list", "x", "y", "set_id", "grams").mapInArrow(links, "a long, b long")
 
 
 def _grams(docs: DataFrame, n: int) -> DataFrame:
@@ -286,30 +274,28 @@ def group_near_duplicates(docs: DataFrame, n: int = 5, threshold: float = 0.8) -
     sets = _sets(docs, n).checkpoint()
     lists = _lists(_keys(docs, n, threshold)).distinct().checkpoint()
     members = lists.where("set_id is not null")
-    firsts = sets.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    needed = firsts.join(members.select("set_id").distinct(), "set_id")
-    grams = _grams(sized_join(docs, needed, ["doc_id"]), n).checkpoint()
-    # Most lists repeat each other, so each set is first compared in its largest list only.
-    sizes = members.groupBy("list", "block").agg(F.count(F.lit(1)).alias("size"))
-    largest = (
-        members.join(sizes, ["list", "block"])
-        .groupBy("set_id")
-        .agg(F.max(F.struct("size", "list", "block")).alias("in"))
-        .select("in.list", F.col("in.block").alias("x"), F.col("in.block").alias("y"), "set_id", F.col("set_id").alias("known"))
+    # Lists overlap: sets that lists connect are compared together, each in one place, if a task can hold them.
+    ties = members.join(members.groupBy("list").agg(F.min("set_id").alias("b")), "list").select(F.col("set_id").alias("a"), "b")
+    areas = members.select("set_id").distinct().join(
+        connected_components(ties).withColumnRenamed("node", "set_id"), "set_id", "left"
+    ).select("set_id", F.coalesce("component", "set_id").alias("area"))
+    wide = areas.groupBy("area").count().where(F.col("count") > BLOCK).select("area")
+    together = areas.join(wide, "area", "left_anti").select(
+        F.col("area").alias("list"), F.lit(0).cast("long").alias("x"), F.lit(0).cast("long").alias("y"), "set_id"
     )
-    joined = _links(largest.join(grams, "set_id"), threshold).groupBy("a").agg(F.min("b").alias("b")).checkpoint()
-    # Lists that still hold unconnected sets are compared whole, long ones by pairs of blocks.
-    members = members.join(joined.select(F.col("a").alias("set_id"), F.col("b").alias("known")), "set_id")
-    open_lists = members.groupBy("list").agg(F.min("known").alias("low"), F.max("known").alias("high")).where("low < high")
-    cut = lists.where("set_id is null").select("list", F.col("block").alias("blocks"))  # one row per thousands
+    # Elsewhere every list is compared by itself, long ones by pairs of blocks; thousands of rows share one row of cut.
+    cut = lists.where("set_id is null").select("list", F.col("block").alias("blocks"))
     others = F.sequence(F.lit(0).cast("long"), F.coalesce(F.col("blocks") - 1, F.lit(0)))
-    rest = (
-        members.join(open_lists.select("list"), "list", "left_semi")
+    apart = (
+        members.join(areas.join(wide, "area", "left_semi").select("set_id"), "set_id", "left_semi")
         .join(F.broadcast(cut), "list", "left")
-        .select("list", "block", "set_id", "known", F.explode(others).alias("other"))
-        .select("list", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"), "set_id", "known")
+        .select("list", "block", "set_id", F.explode(others).alias("other"))
+        .select("list", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"), "set_id")
     )
-    groups = connected_components(joined.union(_links(rest.join(grams, "set_id"), threshold)))
+    firsts = sets.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
+    needed = firsts.join(areas.select("set_id"), "set_id")
+    grams = _grams(sized_join(docs, needed, ["doc_id"]), n)
+    groups = connected_components(_links(together.union(apart).join(grams, "set_id"), threshold))
     # The least document of each group of sets; sets without links keep their own.
     placed = firsts.join(groups, F.col("set_id") == F.col("node"), "left").select(
         "set_id", F.coalesce("component", "set_id").alias("group"), "doc_id"

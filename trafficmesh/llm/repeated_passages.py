@@ -26,7 +26,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trafficmesh.llm.byte_text import RangeHasher, text_chunks
-from trafficmesh.sources.tables import checkpoint_root, read_table
+from trafficmesh.operators.joins import fits_broadcast
+from trafficmesh.sources.tables import read_table, work_folder
 
 GRAM = 16
 SUFFIXES = ["token", "next_token", "doc", "first", "last"]
@@ -109,7 +110,9 @@ def compare_neighbours(suffixes: DataFrame) -> DataFrame:
         yield pa.RecordBatch.from_arrays([pa.array(a, pa.int64()) for a in arrays], [*SUFFIXES, "flags", "part", "side"])
 
     ranged = suffixes.repartitionByRange(*SUFFIXES[:4])
-    found = ranged.mapInArrow(compare, f"{SUFFIX_SCHEMA}, flags long, part long, side long").checkpoint()
+    folder = work_folder(suffixes.sparkSession, "suffixes")
+    ranged.mapInArrow(compare, f"{SUFFIX_SCHEMA}, flags long, part long, side long").write.parquet(folder)
+    found = suffixes.sparkSession.read.parquet(folder)
     # Two rows per range: the last of one and the first of the next are neighbours too.
     ends = found.where("side > 0")
     in_order = Window.orderBy("part", "side")
@@ -180,10 +183,12 @@ def find_repeated(docs: DataFrame, length: int = 400) -> DataFrame:
     Texts count as UTF-8 bytes; a null text is empty. Windows never reach
     across texts. ``doc_id`` must be a unique integer.
     """
-    checkpoint_root(docs.sparkSession)
     docs = docs.select("doc_id", "text")
     runs = compare_neighbours(_suffix_runs(docs, length))
-    unclear = _spans_by_document(runs.where("different"))
+    different = runs.where("different")
+    unclear = _spans_by_document(different)
+    # Two numbers a row: few enough rows can go to every task, and the texts stay where they are.
+    unclear = F.broadcast(unclear) if fits_broadcast(different) else unclear
     windows = compare_neighbours(_single_windows(docs.join(unclear, "doc_id"), length))
     return _spans_by_document(runs.where("repeated").union(windows.where("repeated")))
 
