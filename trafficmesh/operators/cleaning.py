@@ -93,13 +93,13 @@ def repeated_readings(clean: DataFrame) -> DataFrame:
     spread over its many hours, and partial aggregation runs before the shuffle.
     """
     version = F.struct("qualitaet", *KPI_READING_COLUMNS)
-    # count(DISTINCT struct) treats nulls inside the struct as equal values.
+    # Sets hold the few versions of one detector hour; distinct counts would copy every reading first.
     return (
         clean.groupBy("detid_15", "tag", "hour")
         .agg(
             F.count(F.lit(1)).alias("rows"),
-            F.countDistinct(version).alias("versions"),
-            F.countDistinct("source_file").alias("files"),
+            F.size(F.collect_set(version)).cast("long").alias("versions"),
+            F.size(F.collect_set("source_file")).cast("long").alias("files"),
             F.min("received_at").alias("first_received_at"),
             F.max("received_at").alias("last_received_at"),
         )

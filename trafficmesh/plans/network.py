@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from trafficmesh.operators import network
 from trafficmesh.operators.nearest import nearest_edges
 from trafficmesh.schemas import ROAD_EDGES
-from trafficmesh.sources.files import path_exists, publish, written_completely
-from trafficmesh.sources.tables import checkpoint_root, read_table, work_folder
+from trafficmesh.sources.files import file_versions, path_exists, publish, written_completely
+from trafficmesh.sources.tables import checkpoint_root, read_table, table_path
 
 
 def graph_edges(spark: SparkSession, root: str) -> DataFrame:
@@ -24,8 +24,13 @@ def graph_nodes(spark: SparkSession, root: str) -> DataFrame:
 
 
 def default_edge_table_path(spark: SparkSession, root: str) -> str:
-    """Where the edge table built from ``root`` is kept, under the shared checkpoint folder."""
-    digest = hashlib.sha1(root.rstrip("/").encode("utf-8")).hexdigest()[:16]
+    """Where the edge table of the graph in ``root`` is kept, under the shared checkpoint folder.
+
+    The name follows from the graph's files, so a replaced graph gets a new
+    table and new site matches, and an unchanged one finds those it has.
+    """
+    versions = [file_versions(spark, table_path(root, name)) for name in ("graph_edges", "graph_nodes")]
+    digest = hashlib.sha256(repr((root.rstrip("/"), versions)).encode("utf-8")).hexdigest()[:16]
     return f"{checkpoint_root(spark)}/trafficmesh/road_edges/{digest}"
 
 
@@ -50,8 +55,8 @@ def road_edge_table(spark: SparkSession, root: str, path: str | None = None) ->
 
 
 def materialize_road_edges(spark: SparkSession, root: str, path: str | None = None) -> DataFrame:
-    """Build the edge table into ``path`` (a new work folder by default) and read it back."""
-    return road_edge_table(spark, root, path or work_folder(spark, "road_edges"))
+    """The edge table at ``path`` (by default the one all jobs share), written if it is not there yet."""
+    return road_edge_table(spark, root, path)
 
 
 def dangling_edges(spark: SparkSession, root: str) -> DataFrame:

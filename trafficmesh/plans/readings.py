@@ -8,10 +8,9 @@ from pyspark.sql import types as T
 
 from trafficmesh.functions.timefmt import hour_label
 from trafficmesh.operators import cleaning, enrichment
-from trafficmesh.operators.joins import sized_join
-from trafficmesh.schemas import CLEAN_READINGS, ENRICHED_READINGS, RAW_READINGS
-from trafficmesh.sources.deliveries import bind_by_name
-from trafficmesh.sources.files import dynamic_partition_overwrite
+from trafficmesh.schemas import CLEAN_READINGS, ENRICHED_READINGS, KPI_READING_COLUMNS, RAW_READINGS
+from trafficmesh.sources.deliveries import bind_by_name, missing_kpi_columns, read_readings_csv
+from trafficmesh.sources.files import dynamic_partition_overwrite, path_exists
 from trafficmesh.sources.tables import read_table, work_folder
 
 
@@ -20,6 +19,17 @@ def raw_readings(spark: SparkSession, root: str) -> DataFrame:
     return bind_by_name(read_table(spark, root, "hourly_readings"))
 
 
+def present_kpi_columns(spark: SparkSession, root: str) -> list[str]:
+    """KPI columns that the readings table has; the others yield no snapshots."""
+    missing = missing_kpi_columns(read_table(spark, root, "hourly_readings"))
+    return [c for c in KPI_READING_COLUMNS if c not in missing]
+
+
+def load_reading_files(spark: SparkSession, path: str) -> DataFrame:
+    """Typed readings of a folder of delivery files, whatever the column order of each file."""
+    return cleaning.clean_readings(read_readings_csv(spark, path))
+
+
 def detector_sites(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "detector_sites")
 
@@ -67,7 +77,9 @@ def write_enrichment(spark: SparkSession, raw: DataFrame, sites: DataFrame, out:
     partitioned by day and overwritten dynamically, so a rerun replaces
     exactly the days present in its input and leaves other days alone. The
     quarantine goes to ``out/rejected``, partitioned by delivery file in the
-    same way. A rebalance before each write lets adaptive execution split
+    same way. Every partition the input covers gets a placeholder row, which
+    readers skip: a partition that a rerun leaves without readings is thereby
+    replaced too. A rebalance before each write lets adaptive execution split
     large days over several tasks and merge small ones, keeping files sized.
     No fact shuffle is needed for the join when the site table fits a broadcast.
     """
@@ -75,8 +87,11 @@ def write_enrichment(spark: SparkSession, raw: DataFrame, sites: DataFrame, out:
         days = cleaning.day_dictionary(raw)
         outcomes = enrichment.enrichment_outcomes(cleaning.clean_readings(raw, days), sites)
         kind = F.when(F.col("reason").isNull(), F.lit("enriched")).otherwise(F.lit("unenriched"))
+        covered = days.where(F.col("_day").isNotNull()).select(F.col("_day").alias("tag")).distinct()
+        kinds = F.explode(F.array(F.lit("enriched"), F.lit("unenriched"))).alias("kind")
         (
-            outcomes.withColumn("kind", kind)
+            outcomes.withColumns({"kind": kind, "placeholder": F.lit(False)})
+            .unionByName(covered.select("tag", kinds, F.lit(True).alias("placeholder")), allowMissingColumns=True)
             .hint("rebalance", "kind", "tag")
             .write.mode("overwrite")
             .partitionBy("kind", "tag")
@@ -84,6 +99,10 @@ def write_enrichment(spark: SparkSession, raw: DataFrame, sites: DataFrame, out:
         )
         (
             cleaning.rejected_readings(raw, days)
+            .withColumn("placeholder", F.lit(False))
+            .unionByName(
+                raw.select("source_file").distinct().withColumn("placeholder", F.lit(True)), allowMissingColumns=True
+            )
             .hint("rebalance", "source_file")
             .write.mode("overwrite")
             .partitionBy("source_file")
@@ -91,23 +110,32 @@ def write_enrichment(spark: SparkSession, raw: DataFrame, sites: DataFrame, out:
         )
 
 
+def _read_written(spark: SparkSession, path: str, fields: list[T.StructField]) -> DataFrame:
+    """Rows of a table written by :func:`write_enrichment`, without placeholders."""
+    schema = T.StructType([*fields, T.StructField("placeholder", T.BooleanType())])
+    if not path_exists(spark, path):
+        return spark.createDataFrame([], schema)
+    return spark.read.schema(schema).parquet(path).where(~F.coalesce("placeholder", F.lit(False)))
+
+
+_REASON = T.StructField("reason", T.StringType())
+
+
 def read_enriched(spark: SparkSession, out: str) -> DataFrame:
     """Read the enriched table written by :func:`write_enrichment`, in its declared column order."""
     cols = [f.name for f in ENRICHED_READINGS.fields]
-    return spark.read.schema(ENRICHED_READINGS).parquet(f"{out}/readings/kind=enriched").select(*cols)
+    return _read_written(spark, f"{out}/readings/kind=enriched", ENRICHED_READINGS.fields).select(*cols)
 
 
 def read_unenriched(spark: SparkSession, out: str) -> DataFrame:
     """Read the readings the enrichment job dropped, with their reason."""
-    schema = T.StructType(list(ENRICHED_READINGS.fields) + [T.StructField("reason", T.StringType())])
     cols = [f.name for f in CLEAN_READINGS.fields] + ["reason"]
-    return spark.read.schema(schema).parquet(f"{out}/readings/kind=unenriched").select(*cols)
+    return _read_written(spark, f"{out}/readings/kind=unenriched", [*ENRICHED_READINGS.fields, _REASON]).select(*cols)
 
 
 def read_rejected(spark: SparkSession, out: str) -> DataFrame:
     cols = [f.name for f in RAW_READINGS.fields] + ["reason"]
-    schema = T.StructType(list(RAW_READINGS.fields) + [T.StructField("reason", T.StringType())])
-    return spark.read.schema(schema).parquet(f"{out}/rejected").select(*cols)
+    return _read_written(spark, f"{out}/rejected", [*RAW_READINGS.fields, _REASON]).select(*cols)
 
 
 def build_enriched_readings(spark: SparkSession, root: str, out: str | None = None) -> DataFrame:
@@ -149,17 +177,15 @@ def planned_snapshot_count(spark: SparkSession, root: str) -> DataFrame:
 def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
     """Per hour label: first arrival and how many enriched rows came in later deliveries.
 
-    Two aggregations keyed by the label; the second only counts rows newer
-    than the first arrival, found by joining the per-label minimum back.
+    Rows are counted per label and delivery in one scan; of these few counts
+    the one of the first delivery is not late.
     """
-    labelled = _labelled(enriched_readings(spark, root)).select("timestamp", "received_at")
-    first = labelled.groupBy("timestamp").agg(F.min("received_at").alias("first_received_at"))
-    return (
-        sized_join(labelled, first, ["timestamp"], "inner")
-        .groupBy("timestamp", "first_received_at")
-        .agg(
-            F.count(F.lit(1)).alias("rows"),
-            F.count(F.when(F.col("received_at") > F.col("first_received_at"), 1)).alias("late_rows"),
-        )
+    per_delivery = (
+        _labelled(enriched_readings(spark, root)).groupBy("timestamp", "received_at").agg(F.count(F.lit(1)).alias("n"))
+    )
+    return per_delivery.groupBy("timestamp").agg(
+        F.min("received_at").alias("first_received_at"),
+        F.sum("n").alias("rows"),
+        (F.sum("n") - F.min_by("n", "received_at")).alias("late_rows"),
     )
 

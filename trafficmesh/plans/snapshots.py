@@ -13,7 +13,7 @@ from trafficmesh.operators.joins import fits_broadcast
 from trafficmesh.operators.simplify import DEFAULT_TOLERANCE, simplify_geometries
 from trafficmesh.operators.snapshots import lines_with_bbox, nest_snapshots
 from trafficmesh.plans.network import road_edge_table, site_matches
-from trafficmesh.plans.readings import enriched_readings
+from trafficmesh.plans.readings import enriched_readings, present_kpi_columns
 from trafficmesh.schemas import KPI_COLUMNS, KPI_READING_COLUMNS, SNAPSHOT, SNAPSHOT_KEY
 from trafficmesh.sources.snapshot_store import SnapshotStore
 from trafficmesh.sources.tables import read_table, work_folder
@@ -102,7 +102,8 @@ def snapshots_from(
 def build_snapshots(spark: SparkSession, root: str) -> DataFrame:
     """One map snapshot per hour, vehicle class and KPI."""
     road = road_edge_table(spark, root)
-    return snapshots_from(enriched_readings(spark, root), segment_pairs(spark, root), road)
+    kpis = present_kpi_columns(spark, root)
+    return snapshots_from(enriched_readings(spark, root), segment_pairs(spark, root), road, kpis)
 
 
 def stored_snapshots(spark: SparkSession, root: str) -> DataFrame:
@@ -114,6 +115,9 @@ def unstored_snapshot_keys(spark: SparkSession, root: str) -> DataFrame:
     keys = matching.segment_kpi_mean(enriched_readings(spark, root), segment_pairs(spark, root)).select(
         *SNAPSHOT_KEY
     ).distinct()
+    present = present_kpi_columns(spark, root)
+    produced = [F.lit(f"{v}/{k}") for v, k, c in KPI_COLUMNS if c in present]
+    keys = keys.where(F.concat_ws("/", "vehicle_type", "kpi_type").isin(produced))
     return _anti(keys, stored_snapshots(spark, root).select(*SNAPSHOT_KEY).distinct(), list(SNAPSHOT_KEY))
 
 
@@ -153,7 +157,8 @@ def generate_snapshots(
     store = SnapshotStore(spark, store_path or work_folder(spark, "snapshot_store"), seeds=[stored_snapshots(spark, root)])
     road = road_edge_table(spark, root, edge_path)
     pairs = segment_pairs(spark, root, edge_path)
-    return run_snapshot_job(spark, enriched_readings(spark, root), pairs, road, store)
+    kpis = present_kpi_columns(spark, root)
+    return run_snapshot_job(spark, enriched_readings(spark, root), pairs, road, store, kpis)
 
 
 def snapshots_from_files(
@@ -173,13 +178,13 @@ def snapshots_from_files(
     Returns the rows appended to ``store``.
     """
     from trafficmesh.plans.network import matches_for, materialized_edges, positions_of
-    from trafficmesh.sources.deliveries import missing_kpi_columns, read_readings_csv
+    from trafficmesh.sources.deliveries import delivered_columns, read_readings_csv
     from trafficmesh.sources.graphml import read_graphml
     from trafficmesh.sources.workbooks import DEFAULT_SHEET, read_site_workbooks
     from trafficmesh.operators import cleaning, enrichment
 
-    header = spark.read.csv(deliveries, sep=";", header=True)
-    kpis = [c for c in KPI_READING_COLUMNS if c not in missing_kpi_columns(header)]
+    delivered = delivered_columns(spark, deliveries)
+    kpis = [c for c in KPI_READING_COLUMNS if c in delivered]
     sites = read_site_workbooks(spark, workbooks, sheet or DEFAULT_SHEET).checkpoint(eager=True)
     nodes, edges = read_graphml(spark, graphml)
     road = materialized_edges(spark, edges, nodes, edge_path)

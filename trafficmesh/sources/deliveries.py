@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trafficmesh.operators.joins import sized_join
 from trafficmesh.schemas import KPI_READING_COLUMNS, RAW_READINGS
 
+KEY_COLUMN = "detid_15"  # every delivery has it, so it tells the header line
+MAX_FIELDS = 64
+
 
 def _typed(src: str, type_name: str) -> Column:
     if type_name == "double":
@@ -14,7 +18,9 @@ def _typed(src: str, type_name: str) -> Column:
         return F.when(text == "nan", F.lit(float("nan"))).otherwise(F.expr(f"try_cast(trim(`{src}`) AS double)"))
     if type_name == "string":
         return F.col(f"`{src}`").cast("string")
-    return F.expr(f"try_cast(trim(`{src}`) AS {type_name})")
+    # Whole numbers may be written with a decimal part of zero.
+    number = f"try_cast(trim(`{src}`) AS decimal(38, 6))"
+    return F.expr(f"CASE WHEN {number} = floor({number}) THEN try_cast({number} AS {type_name}) END")
 
 
 def bind_by_name(raw: DataFrame, extra: dict[str, Column] | None = None) -> DataFrame:
@@ -47,18 +53,50 @@ def missing_kpi_columns(raw: DataFrame) -> list[str]:
     return [c for c in KPI_READING_COLUMNS if c not in present]
 
 
+def _lines(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
+    """Data lines as arrays of fields, and the header of each file."""
+    fields = [f"_c{i}" for i in range(MAX_FIELDS)]
+    lines = spark.read.csv(path, sep=";", header=False, schema=", ".join(f"{f} string" for f in fields)).select(
+        F.array(*fields).alias("fields"),
+        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_name").alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("modified"),
+    )
+    names = F.transform("fields", lambda f: F.lower(F.trim(f)))
+    is_header = F.exists(names, lambda n: F.coalesce(n == KEY_COLUMN, F.lit(False)))
+    headers = lines.where(is_header).groupBy("file").agg(F.min(names).alias("names"))
+    return lines.where(~is_header), headers
+
+
+def delivered_columns(spark: SparkSession, path: str) -> set[str]:
+    """Names of all columns that occur in the files' headers."""
+    names = _lines(spark, path)[1].select(F.explode("names").alias("name")).where("name is not null").distinct()
+    return {row["name"] for row in names.collect()}
+
+
 def read_readings_csv(spark: SparkSession, path: str) -> DataFrame:
     """Scan delivery files (a folder or glob) into the raw reading schema.
 
-    ``source_file`` and ``received_at`` come from each file's name and
-    modification time when the files do not carry them. Gzip does not split,
-    so parallelism comes from the number of files.
+    Each file's own header says where its columns are; a column that a file
+    lacks is null in its rows. ``source_file`` and ``received_at`` come from
+    the file's name and modification time when the file does not carry them.
+    Gzip does not split, so parallelism comes from the number of files.
     """
-    raw = spark.read.csv(path, sep=";", header=True, inferSchema=False, enforceSchema=False)
+    lines, headers = _lines(spark, path)
+    rows = sized_join(lines, headers, ["file"])
+    named = rows.select(
+        "file_name",
+        "modified",
+        *[
+            F.get("fields", (F.array_position("names", f.name.lower()) - 1).cast("int")).alias(f.name)
+            for f in RAW_READINGS.fields
+        ],
+    )
     return bind_by_name(
-        raw,
-        extra={
-            "source_file": F.col("_metadata.file_name"),
-            "received_at": F.col("_metadata.file_modification_time"),
-        },
+        named.withColumns(
+            {
+                "source_file": F.coalesce("source_file", "file_name"),
+                "received_at": F.coalesce(F.expr("try_cast(received_at AS timestamp)"), "modified"),
+            }
+        )
     )

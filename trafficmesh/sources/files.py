@@ -23,6 +23,16 @@ def written_completely(spark: SparkSession, path: str) -> bool:
     return path_exists(spark, path.rstrip("/") + "/_SUCCESS")
 
 
+def file_versions(spark: SparkSession, path: str) -> list[str]:
+    """Name, size and modification time of every file under ``path``, sorted."""
+    fs, hpath = _fs_path(spark, path)
+    files, found = fs.listFiles(hpath, True), []
+    while files.hasNext():
+        status = files.next()
+        found.append(f"{status.getPath().getName()}:{status.getLen()}:{status.getModificationTime()}")
+    return sorted(found)
+
+
 def is_directory(spark: SparkSession, path: str) -> bool:
     fs, hpath = _fs_path(spark, path)
     return bool(fs.exists(hpath)) and bool(fs.getFileStatus(hpath).isDirectory())

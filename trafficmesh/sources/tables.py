@@ -20,10 +20,10 @@ def read_table(spark: SparkSession, root: str, name: str) -> DataFrame:
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder named by ``spark.checkpoint.dir``.
+    """The shared folder named by ``spark.checkpoint.dir``, or else by ``setCheckpointDir``.
 
-    On a cluster this must be set to storage every executor can reach. Only a
-    local-mode session without the setting gets a fresh folder of its own.
+    On a cluster one of them must name storage every executor can reach. Only
+    a local-mode session without either gets a folder of its own, once.
     """
     sc = spark.sparkContext
     configured = spark.conf.get("spark.checkpoint.dir", None) or sc.getConf().get("spark.checkpoint.dir", None)
@@ -31,6 +31,8 @@ def checkpoint_root(spark: SparkSession) -> str:
         if sc.getCheckpointDir() is None:
             sc.setCheckpointDir(configured)
         return configured.rstrip("/")
+    if sc.getCheckpointDir():
+        return sc.getCheckpointDir().rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir must name a shared folder on a cluster")
     folder = tempfile.mkdtemp(prefix="trafficmesh-")

@@ -7,17 +7,17 @@ only if the store does not hold the key yet. Rows for a stored hour that
 arrive later are ignored (first write wins). Each delivery gets its own
 batch id, one more than the last id the store holds or has reserved.
 
-The micro-batch is written to the store as one run named after the stream
-epoch; a replayed epoch finds its run committed and does nothing, and a run
-stopped before its commit is rewritten. No streaming state is needed: the
-store itself records what has been written.
+Each delivery is written to the store as a run of its own, one after another.
+A replayed micro-batch finds the runs it committed and goes on with the next
+delivery; a run stopped before its commit is rewritten. No streaming state is
+needed: the store itself records what has been written.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trafficmesh.operators import cleaning, enrichment, matching
@@ -25,6 +25,7 @@ from trafficmesh.operators.joins import fits_broadcast
 from trafficmesh.operators.snapshots import lines_with_bbox, nest_snapshots
 from trafficmesh.plans.snapshots import segment_pairs, simplified_lines, stored_snapshots
 from trafficmesh.plans.network import road_edge_table
+from trafficmesh.plans.readings import present_kpi_columns
 from trafficmesh.schemas import KPI_READING_COLUMNS, RAW_READINGS, SNAPSHOT_KEY
 from trafficmesh.sources.snapshot_store import SnapshotStore
 from trafficmesh.sources.tables import read_table, work_folder
@@ -56,22 +57,30 @@ def first_delivery_snapshots(
 
 
 def process_deliveries(
-    spark: SparkSession, batch: DataFrame, sites: DataFrame, pairs_named: DataFrame, road: DataFrame, store: SnapshotStore, run: str
+    batch: DataFrame,
+    sites: DataFrame,
+    pairs_named: DataFrame,
+    road: DataFrame,
+    store: SnapshotStore,
+    run: str,
+    kpi_columns: Sequence[str] = KPI_READING_COLUMNS,
 ) -> None:
-    """Handle one micro-batch of raw readings against the store."""
-    if store.is_committed(run):
+    """Append the snapshots of one micro-batch of raw readings, one run per delivery.
+
+    All snapshots are computed together; ``run`` names the micro-batch.
+    """
+    arrival = F.unix_micros("received_at")
+    # One number per delivery file.
+    deliveries = sorted(row[0] for row in batch.select(arrival).distinct().collect())
+    done = store.committed_runs([f"{run}-{d}" for d in deliveries])
+    waiting = [d for d in deliveries if f"{run}-{d}" not in done]
+    if not waiting:
         return
-    base = store.last_batch_id()
-    deliveries = batch.select("received_at").distinct()
-    # One row per delivery in this micro-batch: a bounded table ordered on one task.
-    numbered = deliveries.select(
-        "received_at", (F.lit(base) + F.row_number().over(Window.orderBy("received_at"))).cast("bigint").alias("batch_id")
-    ).checkpoint(eager=True)
-    n_deliveries = numbered.count()
     enriched = enrichment.enrich_readings(cleaning.clean_readings(batch), sites)
-    snaps = first_delivery_snapshots(enriched, pairs_named, road, store.keys())
-    rows = snaps.join(_broadcast_if_small(numbered), "received_at").drop("received_at")
-    store.append(rows, run, base + n_deliveries, reads_store=False)
+    snaps = first_delivery_snapshots(enriched, pairs_named, road, store.keys(), kpi_columns).checkpoint(eager=True)
+    for batch_id, delivery in enumerate(waiting, store.last_batch_id() + 1):
+        rows = snaps.where(arrival == delivery).drop("received_at").withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+        store.append(rows, f"{run}-{delivery}", batch_id, reads_store=False)
 
 
 def incremental_snapshots(spark: SparkSession, root: str, store_path: str | None = None) -> DataFrame:
@@ -81,9 +90,10 @@ def incremental_snapshots(spark: SparkSession, root: str, store_path: str | None
     sites = read_table(spark, root, "detector_sites")
     road = road_edge_table(spark, root)
     pairs_named = segment_pairs(spark, root)
+    kpis = present_kpi_columns(spark, root)
 
     def run(batch: DataFrame, epoch: int) -> None:
-        process_deliveries(spark, batch, sites, pairs_named, road, store, f"stream-{epoch}")
+        process_deliveries(batch, sites, pairs_named, road, store, f"stream-{epoch}", kpis)
 
     stream = table_stream(spark, root, "hourly_readings", RAW_READINGS)
     query = (
