@@ -12,13 +12,14 @@ from __future__ import annotations
 import os
 import zlib
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
+from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 
-from trafficmesh.llm.token_cache import WordCache, text_batches
 from trafficmesh.sources.tables import read_table
 
 PIECES = (
@@ -26,6 +27,8 @@ PIECES = (
     "sequence_id bigint, offset bigint, ids array<int>"
 )
 SEQUENCES_PER_TASK = 1 << 40
+# Where byte-level vocabularies of English text cut a text before they merge bytes.
+WORD_PARTS = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
 def fullest_filling(counts: dict[int, int], room: int) -> dict[int, int]:
@@ -70,17 +73,35 @@ def pack_lengths(counts: dict[int, int], capacity: int) -> Iterator[tuple[dict[i
         yield filling, times
 
 
-def _byte_level_words(tokenizer_json: str) -> WordCache:
+@lru_cache(maxsize=1)
+def byte_level_encoder(tokenizer_json: str) -> Callable[[str], bytes]:
+    """Encoder of one text into ids of four bytes each, least significant byte first.
+
+    ``tokenizer_json`` is a byte-level tokenizer of the tokenizers library whose
+    ids follow the order of its merges. tiktoken gives the same ids several
+    times faster, but gives up on about a million blanks in a row; such texts
+    are left to the library the file belongs to.
+    """
+    import tiktoken
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
     tokenizer.encode_special_tokens = True
+    # Printable bytes stand for themselves in the file, the others for the characters from 256 on.
+    printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
+    others = [b for b in range(256) if b not in printable]
+    byte_of = {chr(b): b for b in printable} | {chr(256 + i): b for i, b in enumerate(others)}
+    special = {token.content for token in tokenizer.get_added_tokens_decoder().values()}
+    ranks = {bytes(map(byte_of.__getitem__, t)): i for t, i in tokenizer.get_vocab().items() if t not in special}
+    fast = tiktoken.Encoding("byte-level", pat_str=WORD_PARTS, mergeable_ranks=ranks, special_tokens={})
 
-    def encode(words: list[str]) -> list[list[int]]:
-        return [e.ids for e in tokenizer.encode_batch_fast(words, add_special_tokens=False)]
+    def encode(text: str) -> bytes:
+        try:
+            return fast.encode_to_numpy(text, disallowed_special=()).astype("<u4").tobytes()
+        except ValueError:
+            return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
-    # A space starts a token whenever something other than white space follows it.
-    return WordCache(encode, runs=r" (?!\S)", split=r" (?=\S)")
+    return encode
 
 
 def pack_documents(
@@ -105,27 +126,28 @@ def pack_documents(
         return pa.RecordBatch.from_arrays([*arrays, ids], PIECE_NAMES)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words = _byte_level_words(tokenizer_json)
+        encode = byte_level_encoder(tokenizer_json)
         sequence = TaskContext.get().partitionId() * SEQUENCES_PER_TASK
         left: dict[int, list[tuple]] = defaultdict(list)
         for batch in batches:
-            keys, texts = batch.column(0).to_pylist(), batch.column(1).fill_null("").to_pylist()
-            for part in text_batches(texts):
-                rows = []
-                for key, ids in zip(keys[part], words.encode(texts[part]), strict=True):
-                    ids += end
-                    total = len(ids) // 4
-                    for start in range(0, total, capacity):
-                        piece = ids[4 * start : 4 * (start + capacity)]
-                        n = len(piece) // 4
-                        row = (key, start, n, zlib.crc32(piece), total), piece if with_ids else None
-                        if n == capacity:
-                            rows.append((*row[0], sequence, 0, row[1]))
-                            sequence += 1
-                        else:
-                            left[n].append(row)
-                if rows:
+            rows = []
+            for key, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+                ids = encode(text.as_py() or "") + end
+                total = len(ids) // 4
+                for start in range(0, total, capacity):
+                    piece = ids[4 * start : 4 * (start + capacity)]
+                    n = len(piece) // 4
+                    row = (key, start, n, zlib.crc32(piece), total), piece if with_ids else None
+                    if n == capacity:
+                        rows.append((*row[0], sequence, 0, row[1]))
+                        sequence += 1
+                    else:
+                        left[n].append(row)
+                if len(rows) > 5000:
                     yield as_batch(rows)
+                    rows = []
+            if rows:
+                yield as_batch(rows)
         rows = []
         for filling, times in pack_lengths({n: len(items) for n, items in left.items()}, capacity):
             for _ in range(times):
