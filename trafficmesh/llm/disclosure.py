@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from trafficmesh.operators.joins import sized_join
 from trafficmesh.sources.tables import checkpoint_root, read_table
 
 KINDS = ("email", "ip", "card", "phone")
@@ -138,10 +139,10 @@ def disclosing_terms(
         .where(F.col("contexts") >= min_contexts)
         .checkpoint()
     )
-    # Document counts of those terms only; the words of all texts are reduced before they are shuffled.
+    # Document counts of those terms only: few enough to broadcast, they leave little of all texts' words to shuffle.
     wanted = pairs.select("term").distinct()
     words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
-    terms = docs.select(F.explode(words).alias("term")).join(wanted, "term", "left_semi")
+    terms = sized_join(docs.select(F.explode(words).alias("term")), wanted, ["term"])
     in_docs = terms.groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
     with_value = near.groupBy("value").agg(F.count_distinct("doc_id").alias("with_value"))
     total = F.lit(float(max(2, found.count())))
