@@ -1,15 +1,21 @@
 """Groups of documents whose sets of word n-grams are nearly equal.
 
 Two sets link when their Jaccard similarity reaches a threshold. The search is
-exact. N-grams have one global order, by hash, which is cut into fragments.
-Sets that link differ in few n-grams, fewer than there are fragments, so they
-agree on a whole fragment. Sets that share a fragment form a list; there the
-overlap of each pair is counted fragment by fragment and summed, and only one
-link per newly connected set leaves the task. Equal sets count as one.
+exact, and equal sets count as one:
+
+1. N-grams have one global order, by hash, which is cut into fragments. Sets
+   that link differ in few n-grams, so they agree on many whole fragments. A set
+   with too few fragments that occur elsewhere links with nothing and is left.
+2. The n-grams of the other sets are counted. Sets that link have one of their
+   rarest n-grams in common; those that share one form a list. Passages that
+   many documents share are frequent, so they make no lists.
+3. Within lists, the overlap of each pair is counted fragment by fragment and
+   summed, and only one link per newly connected set leaves the task.
 """
 
 from __future__ import annotations
 
+import itertools
 import math
 from collections.abc import Iterator
 
@@ -66,38 +72,63 @@ def set_id(grams: np.ndarray) -> int:
     return int(mix(np.sum(mix(grams), keepdims=True) + np.uint64(len(grams))).view(np.int64)[0])
 
 
-def fragment_keys(grams: np.ndarray, threshold: float) -> np.ndarray:
-    """One key per fragment of the set; sets that link have at least one key in common.
+def fragments(grams: np.ndarray, threshold: float) -> Iterator[tuple[int, int, int, np.ndarray, np.ndarray]]:
+    """The set cut into fragments, once for each class of sizes that it takes part in.
 
     Sets are classed by size in powers of two, and each also takes part in the
-    class of the smallest set it can link with. A linked pair differs in at
-    most ``differ`` n-grams, so of more fragments than that, one is equal in
-    both. Where so many fragments are empty that only these might be equal,
-    the empty ones have keys too.
+    class of the smallest set it can link with. Yields the class, the most
+    n-grams in which a linked pair of the class differs, the number of
+    fragments (greater than that), those that are filled, and their starts.
     """
-    n, keys = len(grams), []
+    n = len(grams)
     for size_class in {n.bit_length(), max(1, math.ceil(threshold * n - 1e-9)).bit_length()}:
         differ = int((1 - threshold) / threshold * ((1 << size_class) - 1) + 1e-9)
-        fragments = differ + 1 if differ == 0 else differ + 2 + differ // 8
-        place = ((grams >> np.uint64(32)) * np.uint64(fragments)) >> np.uint64(32)
+        count = differ + 1 if differ == 0 else differ + 2 + differ // 8
+        place = ((grams >> np.uint64(32)) * np.uint64(count)) >> np.uint64(32)
         filled, starts = np.unique(place, return_index=True)
+        yield size_class, differ, count, filled, starts
+
+
+def fragment_keys(grams: np.ndarray, threshold: float) -> np.ndarray:
+    """One key per fragment of the set; sets that link have at least one key in common.
+
+    Of more fragments than n-grams in which a pair differs, one is equal in
+    both. Where so many fragments are empty that only these might be equal,
+    the empty ones have keys too.
+    """
+    keys = []
+    for size_class, differ, count, filled, starts in fragments(grams, threshold):
         salt = np.uint64(size_class << 32)
         keys.append(mix(np.add.reduceat(mix(grams + salt), starts) + filled))
         if len(filled) <= differ:
-            keys.append(mix(np.setdiff1d(np.arange(fragments, dtype=np.uint64), filled) + salt))
+            keys.append(mix(np.setdiff1d(np.arange(count, dtype=np.uint64), filled) + salt))
     return np.concatenate(keys)
 
 
-def _sets(docs: DataFrame, n: int) -> DataFrame:
-    """``doc_id``, size and number of every document's set; documents without words have null."""
+def least_common(grams: np.ndarray, threshold: float) -> int:
+    """The least number of keys that the set has in common with any set it links with.
+
+    Each n-gram in which two sets differ changes one fragment at most; a set
+    of n links only with sets that differ from it in (1 - t) / t * n or fewer.
+    """
+    own = int((1 - threshold) / threshold * len(grams) + 1e-9)
+    return min(max(len(filled), differ + 1) - min(own, differ) for _, differ, _, filled, _ in fragments(grams, threshold))
+
+
+def _sets(docs: DataFrame, n: int, threshold: float) -> DataFrame:
+    """``doc_id``, size, number and least common keys of every document's set; without words the last two are null."""
+    schema = "doc_id long, n_shingles long, set_id long, least_common long"
 
     def sizes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            found = [(len(g), set_id(g) if len(g) else None) for g in ngram_sets(batch.column(1), n)]
-            columns = [batch.column(0), pa.array([f[0] for f in found], pa.int64()), pa.array([f[1] for f in found], pa.int64())]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "n_shingles", "set_id"])
+            found = [
+                (len(g), set_id(g), least_common(g, threshold)) if len(g) else (0, None, None)
+                for g in ngram_sets(batch.column(1), n)
+            ]
+            columns = [pa.array([f[i] for f in found], pa.int64()) for i in range(3)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *columns], ["doc_id", "n_shingles", "set_id", "least_common"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sizes, "doc_id long, n_shingles long, set_id long")
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(sizes, schema)
 
 
 def _keys(docs: DataFrame, n: int, threshold: float) -> DataFrame:
@@ -120,6 +151,58 @@ def _keys(docs: DataFrame, n: int, threshold: float) -> DataFrame:
     return docs.select("text").mapInArrow(keys, "key long, set_id long")
 
 
+def _common_keys(keys: DataFrame) -> DataFrame:
+    """``set_id`` and the number of its keys (``common``) that another set has too."""
+
+    def common(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        last = np.zeros((2, 0), np.int64)  # the last row seen, which the next batch decides on
+        tied = False  # whether a row before it has its key
+        for batch in itertools.chain(batches, [None]):
+            rows = last
+            if batch is not None:
+                new = np.stack([batch.column(i).to_numpy(zero_copy_only=False) for i in range(2)])
+                rows = np.concatenate([last, new], axis=1)
+                rows = rows[:, np.r_[True, (rows[:, 1:] != rows[:, :-1]).any(axis=0)]] if rows.shape[1] else rows
+            if not rows.shape[1]:
+                continue
+            same = rows[0, 1:] == rows[0, :-1]
+            shared = np.r_[tied, same] | np.r_[same, False]
+            if batch is not None:
+                last, tied = rows[:, -1:], bool(shared[-1])
+                rows, shared = rows[:, :-1], shared[:-1]
+            ids, counts = np.unique(rows[1, shared], return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(counts.astype(np.int64))], ["set_id", "common"])
+
+    ordered = keys.repartition("key").sortWithinPartitions("key", "set_id")
+    found = ordered.mapInArrow(common, "set_id long, common long")
+    return found.groupBy("set_id").agg(F.sum("common").alias("common"))
+
+
+def _rare_grams(sets: DataFrame, threshold: float) -> DataFrame:
+    """``key`` and ``set_id``: the rarest n-grams of each set, as many as make linked sets share one.
+
+    A set of n shares at least t * n n-grams with any set it links with, so
+    its first n - ceil(t * n) + 1 in an order common to all sets hold one of
+    them, and so do the other's. Those found in one set only come first in the
+    order; they are counted, not kept.
+    """
+    each = sets.select("set_id", F.size("grams").alias("n"), F.explode("grams").alias("key"))
+    shared = each.groupBy("key").agg(F.count(F.lit(1)).alias("held")).where("held > 1")
+    # The grams of one set are bounded by its text.
+    ranked = (
+        each.join(shared, "key")
+        .groupBy("set_id", "n")
+        .agg(F.sort_array(F.collect_set(F.struct("held", "key"))).alias("grams"))
+    )
+    first = F.size("grams") - F.ceil(F.lit(threshold) * F.col("n") - 1e-9) + 1
+    return (
+        ranked.withColumn("first", first.cast("int"))
+        .where("first > 0")
+        .select(F.explode(F.slice("grams", F.lit(1), F.col("first"))).alias("gram"), "set_id")
+        .select("gram.key", "set_id")
+    )
+
+
 def _lists(keys: DataFrame) -> DataFrame:
     """Members of every list with at least two sets: ``list``, ``block``, ``set_id``.
 
@@ -271,8 +354,13 @@ def group_near_duplicates(docs: DataFrame, n: int = 5, threshold: float = 0.8) -
     """
     checkpoint_root(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
-    sets = _sets(docs, n).checkpoint()
-    lists = _lists(_keys(docs, n, threshold)).distinct().checkpoint()
+    sets = _sets(docs, n, threshold).checkpoint()
+    firsts = sets.where("set_id is not null").groupBy("set_id").agg(
+        F.min("doc_id").alias("doc_id"), F.first("least_common").alias("least_common")
+    )
+    needed = firsts.join(_common_keys(_keys(docs, n, threshold)), "set_id").where("common >= least_common")
+    grams = _grams(sized_join(docs, needed.select("set_id", "doc_id").checkpoint(), ["doc_id"]), n).checkpoint()
+    lists = _lists(_rare_grams(grams, threshold)).distinct().checkpoint()
     members = lists.where("set_id is not null")
     # Lists overlap: sets that lists connect are compared together, each in one place, if a task can hold them.
     ties = members.join(members.groupBy("list").agg(F.min("set_id").alias("b")), "list").select(F.col("set_id").alias("a"), "b")
@@ -292,9 +380,6 @@ def group_near_duplicates(docs: DataFrame, n: int = 5, threshold: float = 0.8) -
         .select("list", "block", "set_id", F.explode(others).alias("other"))
         .select("list", F.least("block", "other").alias("x"), F.greatest("block", "other").alias("y"), "set_id")
     )
-    firsts = sets.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
-    needed = firsts.join(areas.select("set_id"), "set_id")
-    grams = _grams(sized_join(docs, needed, ["doc_id"]), n)
     groups = connected_components(_links(together.union(apart).join(grams, "set_id"), threshold))
     # The least document of each group of sets; sets without links keep their own.
     placed = firsts.join(groups, F.col("set_id") == F.col("node"), "left").select(
