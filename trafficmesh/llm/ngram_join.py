@@ -204,7 +204,7 @@ def _rare_grams(sets: DataFrame, threshold: float) -> DataFrame:
 
 
 def _lists(keys: DataFrame) -> DataFrame:
-    """Members of every list with at least two sets: ``list``, ``block``, ``set_id``.
+    """Members of every list with at least two sets: ``list``, ``block``, ``set_id``, and its ``least`` member.
 
     Lists longer than a block are cut, and the last row of such a list holds
     the number of its blocks (``set_id`` is null there). Lists with the same
@@ -214,16 +214,17 @@ def _lists(keys: DataFrame) -> DataFrame:
     def lists(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         seen: set[int] = set()
         rest = np.zeros((2, 0), np.int64)
-        open_key, blocks = None, 0
+        open_key, blocks, least = None, 0, 0
 
         def rows(number: int, block: int, members: np.ndarray) -> tuple:
-            return np.full(len(members), number), np.full(len(members), block), members
+            first = least if blocks else members[0]  # members are in order
+            return np.full(len(members), number), np.full(len(members), block), members, np.full(len(members), first)
 
         def close(members: np.ndarray, key: int) -> Iterator[tuple]:
             if blocks:
                 if len(members):
                     yield *rows(key, blocks, members), None
-                yield np.array([key]), np.array([blocks + bool(len(members))]), np.zeros(1, np.int64), True
+                yield np.array([key]), np.array([blocks + bool(len(members))]), np.zeros(1, np.int64), np.array([least]), True
             elif len(members) > 1:
                 number = set_id(members.view(np.uint64))
                 if number not in seen:
@@ -233,10 +234,10 @@ def _lists(keys: DataFrame) -> DataFrame:
                     yield *rows(number, 0, members), None
 
         def as_batch(parts: list[tuple]) -> pa.RecordBatch:
-            ends = np.concatenate([np.full(len(p[0]), p[3] is not None) for p in parts])
-            arrays = [np.concatenate([p[i] for p in parts]) for i in range(3)]
+            ends = np.concatenate([np.full(len(p[0]), p[4] is not None) for p in parts])
+            arrays = [np.concatenate([p[i] for p in parts]) for i in range(4)]
             return pa.RecordBatch.from_arrays(
-                [pa.array(arrays[0]), pa.array(arrays[1]), pa.array(arrays[2], mask=ends)], ["list", "block", "set_id"]
+                [pa.array(a, mask=ends if i == 2 else None) for i, a in enumerate(arrays)], ["list", "block", "set_id", "least"]
             )
 
         for batch in batches:
@@ -261,6 +262,7 @@ def _lists(keys: DataFrame) -> DataFrame:
             rest = data[:, at:]
             while rest.shape[1] > BLOCK:
                 open_key = int(rest[0, 0])
+                least = least if blocks else int(rest[1, 0])
                 parts.append((*rows(open_key, blocks, rest[1, :BLOCK]), None))
                 blocks += 1
                 rest = rest[:, BLOCK:]
@@ -270,7 +272,7 @@ def _lists(keys: DataFrame) -> DataFrame:
             yield as_batch(parts)
 
     ordered = keys.repartition("key").sortWithinPartitions("key", "set_id")
-    return ordered.mapInArrow(lists, "list long, block long, set_id long")
+    return ordered.mapInArrow(lists, "list long, block long, set_id long, least long")
 
 
 def link_sets(ids: np.ndarray, sets: list[np.ndarray], threshold: float) -> list[tuple[int, int]]:
@@ -363,7 +365,7 @@ def group_near_duplicates(docs: DataFrame, n: int = 5, threshold: float = 0.8) -
     lists = _lists(_rare_grams(grams, threshold)).distinct().checkpoint()
     members = lists.where("set_id is not null")
     # Lists overlap: sets that lists connect are compared together, each in one place, if a task can hold them.
-    ties = members.join(members.groupBy("list").agg(F.min("set_id").alias("b")), "list").select(F.col("set_id").alias("a"), "b")
+    ties = members.select(F.col("set_id").alias("a"), F.col("least").alias("b"))
     areas = members.select("set_id").distinct().join(
         connected_components(ties).withColumnRenamed("node", "set_id"), "set_id", "left"
     ).select("set_id", F.coalesce("component", "set_id").alias("area"))
