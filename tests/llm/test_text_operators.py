@@ -102,6 +102,18 @@ def test_names_beside_an_address_are_removed(spark):
         assert cleaned[i]["text"] == expected and cleaned[i]["terms"] == "kept"
 
 
+def test_disclosing_names_are_removed_from_whole_texts(spark):
+    """The made-up owner's name also stands far from the address, and in a document without it."""
+    texts = {i: running_text(100 + i, 40) for i in range(60)}
+    for i in range(5):
+        texts[i] += f" zebulon {running_text(200 + i, 3)} zeb@mail.example.org {running_text(400 + i, 60)} Zebulon"
+    texts[5] += " zebulon"
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    cleaned = {r["doc_id"]: r["text"] for r in disclosure.remove_personal_data(docs).collect()}
+    assert [i for i, text in cleaned.items() if "zebulon" in text.lower()] == []
+    assert [cleaned[i].count("[TERM]") for i in range(7)] == [2, 2, 2, 2, 2, 1, 0]
+
+
 def test_personal_data_in_odd_rows(odd_docs, odd_texts):
     assert {r["doc_id"]: r["text"] for r in disclosure.remove_personal_data(odd_docs).collect()} == odd_texts
 

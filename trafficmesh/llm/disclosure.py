@@ -19,7 +19,7 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -36,10 +36,8 @@ WORD = re.compile(r"[^\W\d_]{3,}")
 NEAR = 80  # characters on either side of a value in which words keep it company
 MIN_CONTEXTS = 3
 MIN_SHARE = 0.8
-FOUND = (
-    "doc_id long, spans array<struct<kind:string,start:int,end:int>>, "
-    "near array<struct<value:long,context:long,term:string,start:int,end:int>>"
-)
+HOLDERS = "text_key long, held array<long>, near array<struct<value:long,context:long,term:string>>"
+FOUND = "doc_id long, spans array<struct<kind:string,start:int,end:int>>, terms array<struct<start:int,end:int>>"
 
 
 def _emails(text: str) -> Iterator[tuple[int, int]]:
@@ -85,88 +83,125 @@ def _number(text: str) -> int:
     return int.from_bytes(hashlib.blake2b(text.encode(), digest_size=8).digest(), "little", signed=True)
 
 
-def _company(text: str, spans: list[tuple[str, int, int]]) -> list[tuple[int, int, str, int, int]]:
-    """Words near each value: value, context, word, start and end. Copies of a passage have the same context."""
-    rows = []
+def _company(text: str, spans: list[tuple[str, int, int]]) -> set[tuple[int, int, str]]:
+    """Words near each value: value, context and word. Copies of a passage have the same context."""
+    rows = set()
     for kind, start, end in spans:
         value = text[start:end].lower() if kind == "email" else re.sub(r"[ ().-]", "", text[start:end])
         low = max(0, start - NEAR)
         while 0 < low < start and text[low - 1].isalpha():
             low += 1
-        words = [(m[0].lower(), *m.span()) for m in WORD.finditer(text, low, start)]
-        words += [(m[0].lower(), *m.span()) for m in WORD.finditer(text, end, end + NEAR + 20) if m.start() < end + NEAR]
-        context = _number(" ".join(w[0] for w in words))
-        rows += [(_number(f"{kind}:{value}"), context, *word) for word in words]
+        words = [m[0].lower() for m in WORD.finditer(text, low, start)]
+        words += [m[0].lower() for m in WORD.finditer(text, end, end + NEAR + 20) if m.start() < end + NEAR]
+        number, context = _number(f"{kind}:{value}"), _number(" ".join(words))
+        rows |= {(number, context, word) for word in words}
     return rows
 
 
-def _scan(docs: DataFrame) -> DataFrame:
+def _scan(texts: DataFrame) -> DataFrame:
+    """The texts that hold personal data near words: key, distinct values, and the words near each."""
+
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        spans_type = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
-        near_type = pa.list_(
-            pa.struct(
-                [("value", pa.int64()), ("context", pa.int64()), ("term", pa.string()), ("start", pa.int32()), ("end", pa.int32())]
-            )
-        )
+        near_type = pa.list_(pa.struct([("value", pa.int64()), ("context", pa.int64()), ("term", pa.string())]))
         for batch in batches:
-            spans, near = [], []
-            for text in batch.column(1).to_pylist():
-                found = find_personal_data(text or "")
-                spans.append([dict(zip(("kind", "start", "end"), s, strict=True)) for s in found])
-                company = _company(text, found) if found else []
-                near.append([dict(zip(("value", "context", "term", "start", "end"), c, strict=True)) for c in company])
-            columns = [batch.column(0).cast(pa.int64()), pa.array(spans, spans_type), pa.array(near, near_type)]
-            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "spans", "near"])
-
-    return docs.select("doc_id", "text").mapInArrow(scan, FOUND)
-
-
-def disclosing_terms(
-    docs: DataFrame, found: DataFrame, min_contexts: int = MIN_CONTEXTS, min_share: float = MIN_SHARE
-) -> DataFrame:
-    """Pairs of ``value`` and ``term`` where the term carries at least ``min_share`` of the value's information.
-
-    A pair counts once it was seen in ``min_contexts`` different surroundings;
-    so neither copies of one text nor words met once by chance are taken for
-    a link. How often each term and value occurs is counted over all documents.
+            keys, held, near = [], [], []
+            for key, text in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                company = _company(text, found) if text and (found := find_personal_data(text)) else None
+                if company:
+                    keys.append(key)
+                    held.append(list({c[0] for c in company}))
+                    near.append([dict(zip(("value", "context", "term"), c, strict=True)) for c in company])
+            columns = [pa.array(keys, pa.int64()), pa.array(held, pa.list_(pa.int64())), pa.array(near, near_type)]
+            yield pa.RecordBatch.from_arrays(columns, ["text_key", "held", "near"])
+
+    return texts.mapInArrow(scan, HOLDERS)
+
+
+def disclosing_terms(docs: DataFrame, min_contexts: int = MIN_CONTEXTS, min_share: float = MIN_SHARE) -> DataFrame:
+    """``text_key`` (hash of a text) and ``found_terms``: the words in it that disclose a value of any document.
+
+    Words near a value are candidates for it. One is chosen if it carries at
+    least ``min_share`` of the value's information, with p(value | word)
+    counted over whole documents, and if it was seen near the value in
+    ``min_contexts`` different surroundings; so neither copies of one text nor
+    words met once by chance are taken for a link. A value that all documents
+    hold carries no information.
     """
-    near = found.select("doc_id", F.explode("near").alias("w")).select("doc_id", "w.value", "w.context", "w.term")
+    texts = docs.select(F.xxhash64("text").alias("text_key"), "text")
+    holders = _scan(texts).checkpoint()
     pairs = (
-        near.groupBy("value", "term", "context")
-        .agg(F.count_distinct("doc_id").alias("docs"))
+        holders.select(F.inline("near"))
+        .distinct()
         .groupBy("value", "term")
-        .agg(F.count(F.lit(1)).alias("contexts"), F.sum("docs").alias("together"))
+        .agg(F.count(F.lit(1)).alias("contexts"))
         .where(F.col("contexts") >= min_contexts)
         .checkpoint()
     )
-    # Document counts of those terms only: few enough to broadcast, they leave little of all texts' words to shuffle.
-    wanted = pairs.select("term").distinct()
-    words = F.array_distinct(F.split(F.lower("text"), r"[^\p{L}]+"))
-    terms = sized_join(docs.select(F.explode(words).alias("term")), wanted, ["term"])
-    in_docs = terms.groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
-    with_value = near.groupBy("value").agg(F.count_distinct("doc_id").alias("with_value"))
-    total = F.lit(float(max(2, found.count())))
-    given = F.least(F.col("together") / F.greatest("with_term", F.lit(1)), F.lit(1.0))
-    share = 1 - F.log(given) / F.log(F.least("with_value", total - 1) / total)
-    return pairs.join(in_docs, "term").join(with_value, "value").where(share >= min_share).select("value", "term")
+    split = F.split("text", r"[^\p{L}\p{Nl}\p{No}]+")  # the letters of WORD
+    words = texts.select("text_key", F.explode(F.array_distinct(F.transform(split, lambda w: F.lower(w)))).alias("term"))
+    # Document counts of the candidates only: few enough to broadcast, they leave little of all texts' words to shuffle.
+    in_docs = sized_join(words.select("term"), pairs.select("term").distinct(), ["term"])
+    in_docs = in_docs.groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
+    with_value = holders.select(F.explode("held").alias("value")).groupBy("value").agg(F.count(F.lit(1)).alias("with_value"))
+    total = F.lit(float(docs.count()))
+
+    def discloses(together: Column) -> Column:
+        share = 1 - F.log(together / F.col("with_term")) / F.log(F.col("with_value") / total)
+        return (F.col("with_value") < total) & (share >= min_share)
+
+    # Common words cannot reach the share even if every document with the value holds them; the rest are rare.
+    pairs = pairs.join(with_value, "value").join(in_docs, "term").where(discloses(F.least("with_value", "with_term"))).checkpoint()
+    rare = pairs.groupBy("term").agg(F.collect_set("value").alias("of"))
+    met = sized_join(words, rare.select("term"), ["term"]).groupBy("text_key", "term").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    both = sized_join(met, holders.select("text_key", "held").dropDuplicates(["text_key"]), ["text_key"])
+    both = sized_join(both, rare, ["term"]).select("term", "n", F.explode(F.array_intersect("held", "of")).alias("value"))
+    both = both.groupBy("value", "term").agg(F.sum("n").alias("together"))
+    chosen = pairs.join(both, ["value", "term"]).where(discloses(F.col("together"))).select("term").distinct()
+    return sized_join(met, chosen, ["term"]).groupBy("text_key").agg(F.collect_set("term").alias("found_terms")).checkpoint()
+
+
+def _term_places(text: str, spans: list[tuple[str, int, int]], terms: list[str]) -> list[tuple[int, int]]:
+    """Start and end of every occurrence of ``terms`` that is not part of personal data."""
+    wanted, places, at, end = set(terms), [], 0, 0
+    spans = sorted((s[1], s[2]) for s in spans)
+    for m in WORD.finditer(text):
+        if m[0].lower() in wanted:
+            while at < len(spans) and spans[at][0] <= m.start():
+                end = max(end, spans[at][1])
+                at += 1
+            if m.end() > end:
+                places.append(m.span())
+    return places
+
+
+def _with_terms(docs: DataFrame) -> DataFrame:
+    """Text and ``found_terms`` of every row, after the columns of ``docs``; rows are told apart by their text alone."""
+    checkpoint_root(docs.sparkSession)
+    keyed = docs.withColumn("text_key", F.xxhash64("text"))
+    return sized_join(keyed, disclosing_terms(docs), ["text_key"], "left").drop("text_key")
 
 
 def locate_personal_data(docs: DataFrame) -> DataFrame:
     """``doc_id``, ``spans`` (kind, start, end) and ``terms`` (start, end) of what to remove from each document.
 
-    ``spans`` is personal data by form, ``terms`` the words near it that give
-    it away. A null text counts as empty. ``doc_id`` is an integer; rows that
-    share one get the terms of both.
+    ``spans`` is personal data by form, ``terms`` every occurrence of a word
+    that gives such data away, also far from it and in other documents. A null
+    text counts as empty. ``doc_id`` is an integer.
     """
-    checkpoint_root(docs.sparkSession)
-    docs = docs.select("doc_id", "text")
-    found = _scan(docs).checkpoint()
-    holders = found.where(F.size("near") > 0)
-    terms = disclosing_terms(docs, found)
-    near = holders.select("doc_id", F.inline("near")).join(terms, ["value", "term"], "left_semi")
-    by_doc = near.groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("start", "end"))).alias("terms"))
-    none = F.array().cast("array<struct<start:int,end:int>>")
-    return found.drop("near").join(by_doc, "doc_id", "left").withColumn("terms", F.coalesce("terms", none))
+
+    def locate(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        terms_type = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32())]))
+        spans_type = pa.list_(pa.struct([("kind", pa.string()), ("start", pa.int32()), ("end", pa.int32())]))
+        for batch in batches:
+            spans, places = [], []
+            for text, terms in zip(batch.column(1).to_pylist(), batch.column(2).to_pylist(), strict=True):
+                found = find_personal_data(text or "")
+                spans.append([dict(zip(("kind", "start", "end"), s, strict=True)) for s in found])
+                places.append([{"start": a, "end": b} for a, b in _term_places(text, found, terms)] if terms else [])
+            columns = [batch.column(0).cast(pa.int64()), pa.array(spans, spans_type), pa.array(places, terms_type)]
+            yield pa.RecordBatch.from_arrays(columns, ["doc_id", "spans", "terms"])
+
+    return _with_terms(docs.select("doc_id", "text")).select("doc_id", "text", "found_terms").mapInArrow(locate, FOUND)
 
 
 def remove_personal_data(docs: DataFrame) -> DataFrame:
@@ -182,7 +217,7 @@ def remove_personal_data(docs: DataFrame) -> DataFrame:
     schema = StructType([StructField("text", StringType()) if f.name == "text" else f for f in docs.schema.fields])
 
     def clean(text: str | None, spans: list[dict] | None, terms: list[dict] | None) -> str | None:
-        if not text or not spans:
+        if not text or not (spans or terms):
             return text
         cuts = sorted([(s["start"], s["end"], s["kind"].upper()) for s in spans] + [(t["start"], t["end"], "TERM") for t in terms])
         parts, at = [], 0
