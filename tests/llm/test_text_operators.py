@@ -114,6 +114,19 @@ def test_disclosing_names_are_removed_from_whole_texts(spark):
     assert [cleaned[i].count("[TERM]") for i in range(7)] == [2, 2, 2, 2, 2, 1, 0]
 
 
+def test_names_beside_rare_addresses_are_removed(spark):
+    """Made-up owners of an address in one document and of one in two; the words around them are common."""
+    texts = {i: "the letter came from our office and went to another house " + running_text(100 + i, 20) for i in range(60)}
+    texts[0] += " the letter from quentin went to qu@mail.example.org another house"
+    for i in (1, 2):
+        texts[i] += f" {'the office ' * i} rosalind ros@mail.example.org our house"
+    docs = spark.createDataFrame(list(texts.items()), "doc_id long, text string")
+    cleaned = {r["doc_id"]: r["text"] for r in disclosure.remove_personal_data(docs).collect()}
+    assert cleaned[0].endswith(" the letter from [TERM] went to [EMAIL] another house")
+    assert all(cleaned[i].endswith(" the office  [TERM] [EMAIL] our house") for i in (1, 2))
+    assert all(cleaned[i] == texts[i] for i in range(3, 60))
+
+
 def test_personal_data_in_odd_rows(odd_docs, odd_texts):
     assert {r["doc_id"]: r["text"] for r in disclosure.remove_personal_data(odd_docs).collect()} == odd_texts
 

@@ -34,7 +34,6 @@ CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 WORD = re.compile(r"[^\W\d_]{3,}")
 NEAR = 80  # characters on either side of a value in which words keep it company
-MIN_CONTEXTS = 3
 MIN_SHARE = 0.8
 HOLDERS = "text_key long, held array<long>, near array<struct<value:long,context:long,term:string>>"
 FOUND = "doc_id long, spans array<struct<kind:string,start:int,end:int>>, terms array<struct<start:int,end:int>>"
@@ -117,15 +116,17 @@ def _scan(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(scan, HOLDERS)
 
 
-def disclosing_terms(docs: DataFrame, min_contexts: int = MIN_CONTEXTS, min_share: float = MIN_SHARE) -> DataFrame:
+def disclosing_terms(docs: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
     """``text_key`` (hash of a text) and ``found_terms``: the words in it that disclose a value of any document.
 
     Words near a value are candidates for it. One is chosen if it carries at
-    least ``min_share`` of the value's information, with p(value | word)
-    counted over whole documents, and if it was seen near the value in
-    ``min_contexts`` different surroundings; so neither copies of one text nor
-    words met once by chance are taken for a link. A value that all documents
-    hold carries no information.
+    least ``min_share`` of the value's information. p(value | word) is counted
+    over whole documents and drawn towards p(value) as if by one more
+    observation; each different surrounding in which the two were met counts as
+    one, so copies of a text add nothing. Thus a word met once by chance is no
+    link to a frequent value, while a value seen once is linked to the words
+    that occur nowhere else: nothing tells a name from other such words. A
+    value that all documents hold carries no information.
     """
     texts = docs.select(F.xxhash64("text").alias("text_key"), "text")
     holders = _scan(texts).checkpoint()
@@ -134,7 +135,6 @@ def disclosing_terms(docs: DataFrame, min_contexts: int = MIN_CONTEXTS, min_shar
         .distinct()
         .groupBy("value", "term")
         .agg(F.count(F.lit(1)).alias("contexts"))
-        .where(F.col("contexts") >= min_contexts)
         .checkpoint()
     )
     split = F.split("text", r"[^\p{L}\p{Nl}\p{No}]+")  # the letters of WORD
@@ -146,7 +146,9 @@ def disclosing_terms(docs: DataFrame, min_contexts: int = MIN_CONTEXTS, min_shar
     total = F.lit(float(docs.count()))
 
     def discloses(together: Column) -> Column:
-        share = 1 - F.log(together / F.col("with_term")) / F.log(F.col("with_value") / total)
+        prior, seen = F.col("with_value") / total, F.col("contexts")
+        given = (seen * together / F.col("with_term") + prior) / (seen + 1)
+        share = 1 - F.log(given) / F.log(prior)
         return (F.col("with_value") < total) & (share >= min_share)
 
     # Common words cannot reach the share even if every document with the value holds them; the rest are rare.
