@@ -127,6 +127,14 @@ def test_names_beside_rare_addresses_are_removed(spark):
     assert all(cleaned[i] == texts[i] for i in range(3, 60))
 
 
+def test_rows_without_or_with_shared_ids_are_masked_by_their_own_text(spark):
+    """Addresses are made up for the test."""
+    rows = [(None, "write to a@mail.example.org"), (1, "b@mail.example.org wrote"), (1, "they called +49 30 1234567"), (1, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    cleaned = {tuple(r) for r in disclosure.remove_personal_data(docs).collect()}
+    assert cleaned == {(None, "write to [EMAIL]"), (1, "[EMAIL] wrote"), (1, "they called [PHONE]"), (1, None)}
+
+
 def test_personal_data_in_odd_rows(odd_docs, odd_texts):
     assert {r["doc_id"]: r["text"] for r in disclosure.remove_personal_data(odd_docs).collect()} == odd_texts
 

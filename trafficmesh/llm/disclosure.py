@@ -35,7 +35,7 @@ PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
 WORD = re.compile(r"[^\W\d_]{3,}")
 NEAR = 80  # characters on either side of a value in which words keep it company
 MIN_SHARE = 0.8
-HOLDERS = "text_key long, held array<long>, near array<struct<value:long,context:long,term:string>>"
+HOLDERS = "_text_key long, held array<long>, near array<struct<value:long,context:long,term:string>>"
 FOUND = "doc_id long, spans array<struct<kind:string,start:int,end:int>>, terms array<struct<start:int,end:int>>"
 
 
@@ -111,13 +111,13 @@ def _scan(texts: DataFrame) -> DataFrame:
                     held.append(list({c[0] for c in company}))
                     near.append([dict(zip(("value", "context", "term"), c, strict=True)) for c in company])
             columns = [pa.array(keys, pa.int64()), pa.array(held, pa.list_(pa.int64())), pa.array(near, near_type)]
-            yield pa.RecordBatch.from_arrays(columns, ["text_key", "held", "near"])
+            yield pa.RecordBatch.from_arrays(columns, ["_text_key", "held", "near"])
 
     return texts.mapInArrow(scan, HOLDERS)
 
 
 def disclosing_terms(docs: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
-    """``text_key`` (hash of a text) and ``found_terms``: the words in it that disclose a value of any document.
+    """``_text_key`` (hash of a text) and ``_found_terms``: the words in it that disclose a value of any document.
 
     Words near a value are candidates for it. One is chosen if it carries at
     least ``min_share`` of the value's information. p(value | word) is counted
@@ -128,7 +128,7 @@ def disclosing_terms(docs: DataFrame, min_share: float = MIN_SHARE) -> DataFrame
     that occur nowhere else: nothing tells a name from other such words. A
     value that all documents hold carries no information.
     """
-    texts = docs.select(F.xxhash64("text").alias("text_key"), "text")
+    texts = docs.select(F.xxhash64("text").alias("_text_key"), "text")
     holders = _scan(texts).checkpoint()
     pairs = (
         holders.select(F.inline("near"))
@@ -138,7 +138,7 @@ def disclosing_terms(docs: DataFrame, min_share: float = MIN_SHARE) -> DataFrame
         .checkpoint()
     )
     split = F.split("text", r"[^\p{L}\p{Nl}\p{No}]+")  # the letters of WORD
-    words = texts.select("text_key", F.explode(F.array_distinct(F.transform(split, lambda w: F.lower(w)))).alias("term"))
+    words = texts.select("_text_key", F.explode(F.array_distinct(F.transform(split, lambda w: F.lower(w)))).alias("term"))
     # Document counts of the candidates only: few enough to broadcast, they leave little of all texts' words to shuffle.
     in_docs = sized_join(words.select("term"), pairs.select("term").distinct(), ["term"])
     in_docs = in_docs.groupBy("term").agg(F.count(F.lit(1)).alias("with_term"))
@@ -154,12 +154,12 @@ def disclosing_terms(docs: DataFrame, min_share: float = MIN_SHARE) -> DataFrame
     # Common words cannot reach the share even if every document with the value holds them; the rest are rare.
     pairs = pairs.join(with_value, "value").join(in_docs, "term").where(discloses(F.least("with_value", "with_term"))).checkpoint()
     rare = pairs.groupBy("term").agg(F.collect_set("value").alias("of"))
-    met = sized_join(words, rare.select("term"), ["term"]).groupBy("text_key", "term").agg(F.count(F.lit(1)).alias("n")).checkpoint()
-    both = sized_join(met, holders.select("text_key", "held").dropDuplicates(["text_key"]), ["text_key"])
+    met = sized_join(words, rare.select("term"), ["term"]).groupBy("_text_key", "term").agg(F.count(F.lit(1)).alias("n")).checkpoint()
+    both = sized_join(met, holders.select("_text_key", "held").dropDuplicates(["_text_key"]), ["_text_key"])
     both = sized_join(both, rare, ["term"]).select("term", "n", F.explode(F.array_intersect("held", "of")).alias("value"))
     both = both.groupBy("value", "term").agg(F.sum("n").alias("together"))
     chosen = pairs.join(both, ["value", "term"]).where(discloses(F.col("together"))).select("term").distinct()
-    return sized_join(met, chosen, ["term"]).groupBy("text_key").agg(F.collect_set("term").alias("found_terms")).checkpoint()
+    return sized_join(met, chosen, ["term"]).groupBy("_text_key").agg(F.collect_set("term").alias("_found_terms")).checkpoint()
 
 
 def _term_places(text: str, spans: list[tuple[str, int, int]], terms: list[str]) -> list[tuple[int, int]]:
@@ -177,10 +177,10 @@ def _term_places(text: str, spans: list[tuple[str, int, int]], terms: list[str])
 
 
 def _with_terms(docs: DataFrame) -> DataFrame:
-    """Text and ``found_terms`` of every row, after the columns of ``docs``; rows are told apart by their text alone."""
+    """Text and ``_found_terms`` of every row, after the columns of ``docs``; rows are told apart by their text alone."""
     checkpoint_root(docs.sparkSession)
-    keyed = docs.withColumn("text_key", F.xxhash64("text"))
-    return sized_join(keyed, disclosing_terms(docs), ["text_key"], "left").drop("text_key")
+    keyed = docs.withColumn("_text_key", F.xxhash64("text"))
+    return sized_join(keyed, disclosing_terms(docs), ["_text_key"], "left").drop("_text_key")
 
 
 def locate_personal_data(docs: DataFrame) -> DataFrame:
@@ -203,40 +203,40 @@ def locate_personal_data(docs: DataFrame) -> DataFrame:
             columns = [batch.column(0).cast(pa.int64()), pa.array(spans, spans_type), pa.array(places, terms_type)]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "spans", "terms"])
 
-    return _with_terms(docs.select("doc_id", "text")).select("doc_id", "text", "found_terms").mapInArrow(locate, FOUND)
+    return _with_terms(docs.select("doc_id", "text")).select("doc_id", "text", "_found_terms").mapInArrow(locate, FOUND)
+
+
+def _mask(text: str | None, terms: list[str] | None) -> str | None:
+    spans = find_personal_data(text or "")
+    if not text or not (spans or terms):
+        return text
+    cuts = [(start, end, kind.upper()) for kind, start, end in spans]
+    cuts += [(start, end, "TERM") for start, end in _term_places(text, spans, terms or [])]
+    parts, at = [], 0
+    for start, end, kind in sorted(cuts):
+        if start >= at:
+            parts += [text[at:start], f"[{kind}]"]
+        at = max(at, end)
+    return "".join([*parts, text[at:]])
 
 
 def remove_personal_data(docs: DataFrame) -> DataFrame:
     """Replace personal data in ``text`` by its kind in brackets, and terms that disclose it by ``[TERM]``.
 
-    All columns and rows of ``docs`` stay. A null text stays null.
+    All columns and rows of ``docs`` stay. A null text stays null. Every row
+    is masked by its own text, whatever its other columns hold.
     """
     columns = docs.columns
     place = columns.index("text")
-    found = locate_personal_data(docs).where((F.size("spans") > 0) | (F.size("terms") > 0)).dropDuplicates(["doc_id"])
-    found = found.withColumnsRenamed({"spans": "_spans", "terms": "_terms"})
-    joined = docs.join(found, "doc_id", "left").select(*[F.col(f"`{c}`") for c in columns], "_spans", "_terms")
     schema = StructType([StructField("text", StringType()) if f.name == "text" else f for f in docs.schema.fields])
 
-    def clean(text: str | None, spans: list[dict] | None, terms: list[dict] | None) -> str | None:
-        if not text or not (spans or terms):
-            return text
-        cuts = sorted([(s["start"], s["end"], s["kind"].upper()) for s in spans] + [(t["start"], t["end"], "TERM") for t in terms])
-        parts, at = [], 0
-        for start, end, kind in cuts:
-            if start >= at:
-                parts += [text[at:start], f"[{kind}]"]
-            at = max(at, end)
-        return "".join([*parts, text[at:]])
-
     def remove(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            *kept, spans, terms = batch.columns
-            texts = map(clean, kept[place].to_pylist(), spans.to_pylist(), terms.to_pylist())
-            kept[place] = pa.array(list(texts), pa.string())
+            *kept, terms = batch.columns
+            kept[place] = pa.array(list(map(_mask, kept[place].to_pylist(), terms.to_pylist())), pa.string())
             yield pa.RecordBatch.from_arrays(kept, columns)
 
-    return joined.mapInArrow(remove, schema)
+    return _with_terms(docs).select(*[F.col(f"`{c}`") for c in columns], "_found_terms").mapInArrow(remove, schema)
 
 
 def find_all_personal_data(spark: SparkSession, root: str) -> DataFrame:
