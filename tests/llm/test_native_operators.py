@@ -125,7 +125,10 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
         [("add", "x", "integer", True), ("add", "y", "number", False)],
         "name string, parameter string, type string, required boolean",
     )
-    rows = {(r["conv_id"], r["call_id"]): r for r in tool_calls.link_tool_calls(docs, schemas).collect()}
+    linked = tool_calls.link_tool_calls(docs, schemas).collect()
+    assert sorted(r["call_id"] for r in linked if r["status"] == "repeated") == ["a", "c"]
+    rows = {(r["conv_id"], r["call_id"]): r for r in linked if r["status"] != "repeated"}
+    assert len(linked) == len(rows) + 2
     assert [k[1] for k in sorted(rows, key=lambda k: (k[0], rows[k]["position"])) if k[0] == 1] == ["a", "d", "b", "c", "nobody"]
     assert {k: r["status"] for k, r in rows.items()} == {
         (1, "a"): "ok", (1, "b"): "invalid", (1, "c"): "ok", (1, "d"): "invalid", (1, "nobody"): "uncalled",
@@ -135,3 +138,23 @@ def test_tool_calls_are_linked_ordered_and_checked(spark):
     message = json.loads(rows[1, "c"]["message"])
     assert message == {"arguments": '{"x":1,"y":2}', "id": "c", "name": "add", "result": '{"a":[2],"b":1}'}
     assert tool_calls.link_tool_calls(docs.limit(0), schemas).count() == 0
+
+
+def test_every_call_and_answer_is_kept_when_ids_are_reused(spark):
+    """Chat messages made up for this test: one id in each turn, calls without an id and a second answer."""
+    messages = [
+        (1, 0, "assistant", json.dumps({"tool_calls": [call("call_0", {"x": 1})]})),
+        (1, 1, "tool", json.dumps({"tool_call_id": "call_0", "content": "one"})),
+        (1, 2, "assistant", json.dumps({"tool_calls": [call("call_0", {"x": 2}, "call_0")]})),
+        (1, 3, "tool", json.dumps({"tool_call_id": "call_0", "content": "two"})),
+        (1, 4, "tool", json.dumps({"tool_call_id": "call_0", "content": "more"})),
+        (1, 5, "assistant", json.dumps({"tool_calls": [call(None, {"x": 3}), call(None, {"x": 4})]})),
+    ]
+    docs = spark.createDataFrame(messages, "conv_id long, turn long, role string, text string")
+    schemas = spark.createDataFrame([("add", "x", "integer", True)], "name string, parameter string, type string, required boolean")
+    rows = sorted(tool_calls.link_tool_calls(docs, schemas).collect(), key=lambda r: r["position"])
+    found = [(r["status"], r["depth"], json.loads(r["message"])) for r in rows]
+    assert [(s, d, m.get("arguments"), m.get("result")) for s, d, m in found] == [
+        ("ok", 0, '{"x":1}', "one"), ("unanswered", 0, '{"x":3}', None), ("unanswered", 0, '{"x":4}', None),
+        ("ok", 1, '{"x":2}', "two"), ("repeated", None, None, "more"),
+    ]

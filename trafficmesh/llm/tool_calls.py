@@ -10,7 +10,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trafficmesh.operators.joins import sized_join
@@ -22,62 +22,90 @@ KEY = ["conv_id", "call_id"]
 
 
 def read_calls(messages: DataFrame) -> DataFrame:
-    """One row per tool call; an id used twice in a conversation keeps its first call."""
+    """One row per tool call, in the turn and at the place where it was made."""
     calls = F.from_json("text", f"struct<tool_calls:array<{CALL}>>")["tool_calls"]
-    first = F.struct("turn", "place", "name", "arguments", "after")
     return (
         messages.where("role = 'assistant' and text like '%tool_calls%'")
         .select("conv_id", "turn", F.posexplode(calls).alias("place", "c"))
         .select("conv_id", "turn", "place", F.col("c.id").alias("call_id"), "c.name", "c.arguments", "c.after")
-        .groupBy(*KEY)
-        .agg(F.min(first).alias("c"))
-        .select(*KEY, "c.*")
     )
 
 
 def read_results(messages: DataFrame) -> DataFrame:
-    """One row per answered call id; of several answers the first counts."""
+    """One row per answer."""
     parsed = F.from_json("text", "struct<tool_call_id:string,content:string>")
+    return messages.where("role = 'tool'").select(
+        "conv_id", "turn", parsed["tool_call_id"].alias("call_id"), parsed["content"].alias("content")
+    )
+
+
+def link_results(calls: DataFrame, results: DataFrame) -> DataFrame:
+    """All calls, each with the ``content`` of its first answer, and all answers that no call took.
+
+    An answer belongs to the latest call with its id up to its turn. ``repeated``
+    marks calls with the id, turn and place of another one, and answers to a
+    call that has one. Rows without an id or conversation stay by themselves.
+    """
+    events = calls.withColumn("is_call", F.lit(True)).unionByName(results.withColumn("is_call", F.lit(False)), True)
+    loose = F.col("conv_id").isNull() | F.col("call_id").isNull()
+    # Loose rows are spread, as they may be many.
+    events = events.withColumn("_loose", F.when(loose, F.xxhash64("turn", "place", "arguments", "content")))
+    same_id = Window.partitionBy(*KEY, "_loose")
+    order = same_id.orderBy("turn", F.desc("is_call"), "place", "name", "arguments", "after", "content")
+    again = F.lag("is_call").over(order) & F.lag("turn").over(order).eqNullSafe(F.col("turn"))
+    again = again & F.lag("place").over(order).eqNullSafe(F.col("place"))
+    events = events.withColumn("repeated", F.col("_loose").isNull() & F.col("is_call") & F.coalesce(again, F.lit(False)))
+    events = events.withColumn("_use", F.sum((F.col("is_call") & ~F.col("repeated")).cast("int")).over(order))
+    same_use = Window.partitionBy(*KEY, "_loose", "_use")
+    answers = same_use.orderBy("is_call", "turn", "content")
+    linked = F.col("_loose").isNull() & (F.col("_use") > 0)
+    first = F.min(F.when(linked & ~F.col("is_call"), F.struct("turn", "content"))).over(same_use)
     return (
-        messages.where("role = 'tool'")
-        .select("conv_id", "turn", parsed.alias("r"))
-        .groupBy("conv_id", F.col("r.tool_call_id").alias("call_id"))
-        .agg(F.min(F.struct(F.col("turn").alias("result_turn"), F.col("r.content").alias("content"))).alias("r"))
-        .select(*KEY, "r.*")
+        events.withColumn("_first", first)
+        .withColumn("_nth", F.row_number().over(answers))
+        .where(F.col("is_call") | ~linked | (F.col("_nth") > 1))
+        .withColumn("repeated", F.col("repeated") | (linked & ~F.col("is_call")))
+        .withColumn("answered", F.col("is_call") & ~F.col("repeated") & F.col("_first").isNotNull())
+        .withColumn("content", F.when(F.col("answered"), F.col("_first.content")).otherwise(F.col("content")))
+        .drop("_loose", "_use", "_first", "_nth")
     )
 
 
 def with_depth(calls: DataFrame) -> DataFrame:
     """Add ``depth``: how many calls must be answered before this one; null inside a cycle.
 
-    Each round doubles the distance a call looks back, so chains of any length
-    take a logarithmic number of joins. A call that needs an unknown one, or
-    itself only in name (null), starts at depth 0.
+    ``row`` tells the calls apart. Where an id was used several times, the
+    latest earlier call is the one needed, or else the first. Each round
+    doubles the distance a call looks back, so chains of any length take a
+    logarithmic number of joins. A call that needs an unknown one, or none,
+    starts at depth 0.
     """
-    known = calls.select("conv_id", F.col("call_id").alias("before"), F.lit(True).alias("known"))
+    made = calls.select("conv_id", F.col("call_id").alias("id"), "turn", "place", F.col("row").alias("made"))
+    needs = calls.select("conv_id", F.col("after").alias("id"), "turn", "place", "row")
+    both = needs.unionByName(made, True).where("conv_id is not null and id is not null")
+    order = Window.partitionBy("conv_id", "id").orderBy("turn", "place", F.col("made").isNotNull())
+    earlier = F.last("made", True).over(order.rowsBetween(Window.unboundedPreceding, 0))
+    later = F.first("made", True).over(order.rowsBetween(0, Window.unboundedFollowing))
     state = (
-        calls.select(*KEY, F.col("after").alias("before"))
-        .join(known, ["conv_id", "before"], "left")
-        .select(*KEY, F.when(F.col("known"), F.col("before")).alias("before"))
-        .withColumn("depth", F.when(F.col("before").isNull(), 0).otherwise(1))
+        both.withColumn("before", F.coalesce(earlier, later))
+        .where("row is not null and before is not null")
+        .select("row", "before", F.lit(1).alias("depth"))
         .checkpoint()
     )
-    longest = state.groupBy("conv_id").count().agg(F.max("count")).first()[0] or 1
+    longest = calls.groupBy("conv_id").count().agg(F.max("count")).first()[0] or 1
     for _ in range(math.ceil(math.log2(longest)) + 1):
         if state.where("before is not null").isEmpty():
             break
-        back = state.select(
-            "conv_id", F.col("call_id").alias("before"), F.col("before").alias("further"), F.col("depth").alias("more")
-        )
+        back = state.select(F.col("row").alias("before"), F.col("before").alias("further"), F.col("depth").alias("more"))
         state = (
-            state.join(back, ["conv_id", "before"], "left")
-            .select(*KEY, F.col("further").alias("before"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"))
+            state.join(back, "before", "left")
+            .select("row", F.col("further").alias("before"), (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"))
             .checkpoint()
         )
     # What still looks back after that many doublings hangs on a cycle.
-    return calls.join(
-        state.select(*KEY, F.when(F.col("before").isNull(), F.col("depth")).alias("depth")), KEY, "left"
-    )
+    found = state.select("row", F.struct(F.when(F.col("before").isNull(), F.col("depth")).alias("depth")).alias("_found"))
+    depth = F.when(F.col("_found").isNull(), 0).otherwise(F.col("_found.depth"))
+    return sized_join(calls, found, ["row"], "left").withColumn("depth", depth).drop("_found")
 
 
 def _type_of(value: Column) -> Column:
@@ -133,22 +161,27 @@ def check_arguments(calls: DataFrame, schemas: DataFrame) -> DataFrame:
 
 
 def link_tool_calls(messages: DataFrame, schemas: DataFrame) -> DataFrame:
-    """One row per tool call or unasked result of ``messages``, in an order in which every call follows what it needs.
+    """One row per tool call or unlinked result of ``messages``, in an order in which every call follows what it needs.
 
     ``messages`` has ``conv_id``, ``turn``, ``role`` and ``text``. ``position``
-    counts from 0 within the conversation; calls in a cycle and results
-    without a call come last. ``message`` is canonical JSON: sorted keys, no
-    spaces. ``status`` is ``ok``, ``invalid`` (see ``errors``), ``cyclic``,
-    ``unanswered`` or ``uncalled``.
+    counts from 0 within the conversation; calls in a cycle, repeats and
+    results without a call come last. ``message`` is canonical JSON: sorted
+    keys, no spaces. ``status`` is ``ok``, ``invalid`` (see ``errors``),
+    ``cyclic``, ``unanswered``, ``uncalled`` or ``repeated`` (a second copy of a
+    call's turn, or a further answer to one call).
     """
     checkpoint_root(messages.sparkSession)
-    calls = with_depth(read_calls(messages).checkpoint())
-    linked = check_arguments(calls, schemas).join(read_results(messages), KEY, "full").withColumn(
+    events = link_results(read_calls(messages), read_results(messages))
+    events = events.withColumn("row", F.monotonically_increasing_id()).checkpoint()
+    calls = with_depth(events.where("is_call and not repeated"))
+    others = events.where("repeated or not is_call").withColumn("depth", F.lit(None).cast("int"))
+    linked = check_arguments(calls.unionByName(others), schemas).withColumn(
         "status",
-        F.when(F.col("turn").isNull(), "uncalled")
+        F.when(F.col("repeated"), "repeated")
+        .when(~F.col("is_call"), "uncalled")
         .when(F.col("depth").isNull(), "cyclic")
         .when(F.size("errors") > 0, "invalid")
-        .when(F.col("result_turn").isNull(), "unanswered")
+        .when(~F.col("answered"), "unanswered")
         .otherwise("ok"),
     )
     message = F.to_json(
@@ -160,11 +193,11 @@ def link_tool_calls(messages: DataFrame, schemas: DataFrame) -> DataFrame:
         )
     )
     rows = linked.select(
-        *KEY, "depth", F.coalesce("turn", "result_turn").alias("turn"), "place", "name", "status", "errors",
+        *KEY, "depth", "turn", "place", "row", "name", "status", F.when(F.col("is_call"), F.col("errors")).alias("errors"),
         message.alias("message"),
     )
     late = F.coalesce("depth", F.lit((1 << 31) - 1))
-    order = ["conv_id", "_late", "turn", "place", "call_id"]
+    order = ["conv_id", "_late", "turn", "place", "call_id", "row"]
     numbered = dense_ordered_index(rows.withColumn("_late", late), order, "_at")
     # The position in a conversation is the distance to its first row; no conversation is gathered in one task.
     first = numbered.groupBy("conv_id").agg(F.min("_at").alias("_first"))
