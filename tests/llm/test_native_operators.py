@@ -73,6 +73,15 @@ def test_fingerprints_and_edited_texts(odd_docs, odd_texts):
     assert rows[9]["near_next"] > 0.9 and rows[14]["near_edited"] > 0.3 > rows[14]["near_next"]
 
 
+def test_short_texts_with_other_words_are_not_alike(spark):
+    """Pairs of made-up texts of five and six words; some have no run that is an anchor."""
+    rows = [(i, running_text(2 * i, 5 + i % 2), running_text(2 * i + 1, 5 + i % 2)) for i in range(60)]
+    texts = spark.createDataFrame(rows, "id long, a string, b string")
+    marked = syncmers.with_anchors(syncmers.with_anchors(texts, "a", "x"), "b", "y")
+    found = syncmers.with_likeness(marked, "x", "y", "near").collect()
+    assert all(r["x"] and r["y"] and r["near"] == 0 for r in found)
+
+
 def test_fingerprints_of_no_documents_and_of_repeated_rows(odd_docs, no_docs):
     assert syncmers.compare_with_edits(no_docs).count() == 0
     assert syncmers.compare_with_edits(odd_docs.union(odd_docs)).count() == odd_docs.count()

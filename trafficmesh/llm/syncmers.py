@@ -41,8 +41,9 @@ def _anchor(hashed: Column, position: Column) -> Column:
 def with_anchors(df: DataFrame, text_col: str, out: str) -> DataFrame:
     """Add ``out``: at most 64 anchors as longs (40 bits of hash, 24 of position), in order of hash.
 
-    A null text counts as empty and has no anchors; a text of one to four
-    words has one anchor that stands for all its words.
+    A null text counts as empty and has no anchors. A text with words but
+    without such a run, as any of one to four words, has one anchor that
+    stands for all its words.
     """
     hashes, pairs, found = f"_{out}_h", f"_{out}_p", f"_{out}_a"
     words = F.array_remove(F.split(F.coalesce(F.col(text_col), F.lit("")), WORD_BREAK), "")
@@ -60,12 +61,8 @@ def with_anchors(df: DataFrame, text_col: str, out: str) -> DataFrame:
     short = F.when(F.size(hashes) > 0, F.array(_anchor(F.xxhash64(F.col(hashes)), F.lit(0)))).otherwise(
         F.array().cast("array<bigint>")
     )
-    df = df.withColumn(
-        found,
-        F.when(F.size(hashes) < WORDS, short).otherwise(
-            F.array_sort(F.array_compact(F.transform(pairs, anchor_at)))
-        ),
-    ).drop(hashes, pairs)
+    df = df.withColumn(found, F.array_sort(F.array_compact(F.transform(pairs, anchor_at))))
+    df = df.withColumn(found, F.when(F.size(found) > 0, F.col(found)).otherwise(short)).drop(hashes, pairs)
     # A repeated run keeps its first position only.
     first = F.filter(found, lambda a, i: (i == 0) | (_hash_part(a) != _hash_part(F.get(found, i - 1))))
     return df.withColumn(out, F.slice(first, 1, ANCHORS)).drop(found)
