@@ -82,6 +82,15 @@ def test_short_texts_with_other_words_are_not_alike(spark):
     assert all(r["x"] and r["y"] and r["near"] == 0 for r in found)
 
 
+def test_likeness_counts_all_anchors(spark):
+    """Two long made-up texts share one passage, whose anchors need not be among those with the smallest hashes."""
+    shared = running_text(50, 60)
+    rows = [(i, f"{running_text(100 + i, 4000)} {shared}", f"{running_text(200 + i, 4000)} {shared}") for i in range(8)]
+    texts = spark.createDataFrame(rows, "id long, a string, b string")
+    marked = syncmers.with_anchors(syncmers.with_anchors(texts, "a", "x"), "b", "y")
+    assert all(0.003 < r["near"] < 0.02 for r in syncmers.with_likeness(marked, "x", "y", "near").collect())
+
+
 def test_fingerprints_of_no_documents_and_of_repeated_rows(odd_docs, no_docs):
     assert syncmers.compare_with_edits(no_docs).count() == 0
     assert syncmers.compare_with_edits(odd_docs.union(odd_docs)).count() == odd_docs.count()

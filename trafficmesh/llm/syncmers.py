@@ -5,7 +5,7 @@ smallest hash among its two-word runs belongs to the first or the last of
 them. Whether a run is an anchor depends on its own words alone, so an edit
 moves no anchor outside the words it touches. A fingerprint keeps the anchors
 with the smallest hashes, each with its word position, which makes its size
-independent of the length of the text.
+independent of the length of the text. Likeness is measured on all anchors.
 """
 
 from __future__ import annotations
@@ -39,7 +39,7 @@ def _anchor(hashed: Column, position: Column) -> Column:
 
 
 def with_anchors(df: DataFrame, text_col: str, out: str) -> DataFrame:
-    """Add ``out``: at most 64 anchors as longs (40 bits of hash, 24 of position), in order of hash.
+    """Add ``out``: all anchors as longs (40 bits of hash, 24 of position), in order of hash.
 
     A null text counts as empty and has no anchors. A text with words but
     without such a run, as any of one to four words, has one anchor that
@@ -65,22 +65,17 @@ def with_anchors(df: DataFrame, text_col: str, out: str) -> DataFrame:
     df = df.withColumn(found, F.when(F.size(found) > 0, F.col(found)).otherwise(short)).drop(hashes, pairs)
     # A repeated run keeps its first position only.
     first = F.filter(found, lambda a, i: (i == 0) | (_hash_part(a) != _hash_part(F.get(found, i - 1))))
-    return df.withColumn(out, F.slice(first, 1, ANCHORS)).drop(found)
+    return df.withColumn(out, first).drop(found)
 
 
 def with_likeness(df: DataFrame, a: str, b: str, out: str) -> DataFrame:
-    """Add ``out``: the share of anchors two fingerprints have in common at about the same place (0 to 1).
+    """Add ``out``: the share of anchors two texts have in common at about the same place (0 to 1).
 
-    Only hashes up to the last one that both fingerprints can hold are
-    compared, so the value estimates the likeness of all anchors. Two texts
-    without words are alike (1.0).
+    ``a`` and ``b`` hold all anchors of the texts. Two texts without words are
+    alike (1.0).
     """
     merged = f"_{out}_m"
-    highest = F.lit((1 << 63) - 1)
-    last = F.least(*[F.when(F.size(c) >= ANCHORS, F.element_at(c, -1)).otherwise(highest) for c in (a, b)])
-    limit = _hash_part(last)
-    df = df.withColumn(merged, F.array_sort(F.concat(F.col(a), F.col(b)))).withColumn(f"{merged}l", limit)
-    df = df.withColumn(merged, F.filter(merged, lambda x: _hash_part(x) <= F.col(f"{merged}l"))).drop(f"{merged}l")
+    df = df.withColumn(merged, F.array_sort(F.concat(F.col(a), F.col(b))))
 
     def same_hash(x: Column, i: Column) -> Column:
         return (i > 0) & (_hash_part(x) == _hash_part(F.get(merged, i - 1)))
@@ -139,7 +134,9 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     edited = with_anchors(with_anchors(edited, "text", "anchors"), "edited", "edited_anchors")
     edited = edited.withColumn("edited_sha256", F.sha2("edited", 256)).drop("text", "edited")
     edited = with_likeness(edited, "anchors", "edited_anchors", "near_edited")
-    return with_likeness(edited, "anchors", "next_anchors", "near_next")
+    edited = with_likeness(edited, "anchors", "next_anchors", "near_next")
+    kept = {c: F.slice(c, 1, ANCHORS) for c in ("anchors", "edited_anchors", "next_anchors")}
+    return edited.withColumns(kept)
 
 
 def fingerprint_documents(spark: SparkSession, root: str) -> DataFrame:
