@@ -2,6 +2,7 @@
 
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import same_rows, spark_rows
@@ -62,3 +63,9 @@ def test_incremental_snapshots_resume(spark, data_dir, tmp_path):
     assert resumed.groupBy("timestamp", "vehicle_type", "kpi_type").count().where("count > 1").count() == 0
     # batch ids never go down across the restart
     assert resumed.agg(F.min("batch_id")).first()[0] > 0
+
+
+def test_hourly_table_is_empty_only_if_its_folder_is_missing(spark, tmp_path):
+    assert rollup_stream._read_hourly(spark, str(tmp_path / "missing")).count() == 0
+    with pytest.raises(Exception, match="nosuchstore"):
+        rollup_stream._read_hourly(spark, "nosuchstore://a/hourly")

@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from trafficmesh.operators.rollups import hourly_rollup
 from trafficmesh.schemas import HOURLY_ROLLUP, INTERVAL_READINGS
-from trafficmesh.sources.files import dynamic_partition_overwrite
+from trafficmesh.sources.files import dynamic_partition_overwrite, path_exists
 from trafficmesh.sources.tables import work_folder
 from trafficmesh.streaming import table_stream
 
@@ -49,6 +49,13 @@ def _process(spark: SparkSession, out: str, per_hour: int, min_share: float):
     return run
 
 
+def _read_hourly(spark: SparkSession, folder: str) -> DataFrame:
+    """The hourly table; empty if no interval has come in yet, so that its folder is missing."""
+    if not path_exists(spark, folder):
+        return spark.createDataFrame([], HOURLY_ROLLUP)
+    return spark.read.schema(HOURLY_ROLLUP).parquet(folder).select(*[f.name for f in HOURLY_ROLLUP.fields])
+
+
 def stream_hourly_rollup(
     spark: SparkSession, root: str, out: str | None = None, per_hour: int = 12, min_share: float = 0.75
 ) -> DataFrame:
@@ -62,8 +69,4 @@ def stream_hourly_rollup(
         .start()
     )
     query.awaitTermination()
-    try:
-        hourly = spark.read.schema(HOURLY_ROLLUP).parquet(f"{out}/hourly")
-    except Exception:
-        return spark.createDataFrame([], HOURLY_ROLLUP)
-    return hourly.select(*[f.name for f in HOURLY_ROLLUP.fields])
+    return _read_hourly(spark, f"{out}/hourly")
