@@ -14,6 +14,9 @@ table of a data folder:
 * ``toxicity``          toxicity scores from weak supervision
 * ``packing``           token sequences with least slack
 * ``ngram_join``        groups of documents with nearly equal n-gram sets
+* ``periodic_runs``     words that come round again and again
+* ``prefix_trie``       openings that conversations share
+* ``web_archives``      pages in WARC archives compressed with Zstandard
 """
 
 import sys
