@@ -39,7 +39,8 @@ def _sort_key(value):
     if isinstance(value, float):
         if math.isnan(value):
             return (1, "nan")
-        return (1, f"{value:.3f}")
+        # Shifted, so that short decimals, as means often are, do not lie where rounding changes.
+        return (1, f"{value + 0.000123:.3f}")
     if isinstance(value, tuple):
         return (2, tuple(_sort_key(v) for v in value))
     return (3, str(value))

@@ -105,3 +105,15 @@ def repeated_readings(clean: DataFrame) -> DataFrame:
         )
         .where(F.col("rows") >= 2)
     )
+
+
+def current_readings(clean: DataFrame) -> DataFrame:
+    """One reading per detector hour: the row that arrived last, whole, even if its quality is lower or values are null.
+
+    Of rows that arrived together, the last by file, quality and KPI columns
+    counts (nulls first, NaN above all numbers), so input order never matters.
+    Copies and versions of one hour are reduced before the shuffle.
+    """
+    order = ["received_at", "source_file", "qualitaet", *KPI_READING_COLUMNS]
+    latest = clean.groupBy("detid_15", "tag", "hour").agg(F.max(F.struct(*order)).alias("latest"))
+    return latest.select("detid_15", "tag", "hour", "latest.*").select(*[f.name for f in CLEAN_READINGS.fields])

@@ -52,6 +52,11 @@ def count_reconciliation(spark: SparkSession, root: str, tolerance: int = 1) ->
     return cleaning.count_reconciliation(clean_readings(spark, root), tolerance)
 
 
+def current_readings(spark: SparkSession, root: str) -> DataFrame:
+    """One valid reading per detector hour: later deliveries correct earlier ones."""
+    return cleaning.current_readings(clean_readings(spark, root))
+
+
 def repeated_readings(spark: SparkSession, root: str) -> DataFrame:
     return cleaning.repeated_readings(clean_readings(spark, root))
 

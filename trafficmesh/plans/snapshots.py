@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,11 +10,13 @@ from pyspark.sql import functions as F
 
 from trafficmesh.functions.timefmt import hour_label
 from trafficmesh.operators import matching
+from trafficmesh.operators.cleaning import current_readings
+from trafficmesh.operators.enrichment import enrich_readings
 from trafficmesh.operators.joins import fits_broadcast
 from trafficmesh.operators.simplify import DEFAULT_TOLERANCE, simplify_geometries
 from trafficmesh.operators.snapshots import lines_with_bbox, nest_snapshots
 from trafficmesh.plans.network import road_edge_table, site_matches
-from trafficmesh.plans.readings import enriched_readings, present_kpi_columns
+from trafficmesh.plans.readings import clean_readings, detector_sites, enriched_readings, present_kpi_columns
 from trafficmesh.schemas import KPI_COLUMNS, KPI_READING_COLUMNS, SNAPSHOT, SNAPSHOT_KEY
 from trafficmesh.sources.snapshot_store import SnapshotStore
 from trafficmesh.sources.tables import read_table, work_folder
@@ -161,6 +164,37 @@ def generate_snapshots(
     return run_snapshot_job(spark, enriched_readings(spark, root), pairs, road, store, kpis)
 
 
+def rebuild_snapshots(
+    spark: SparkSession,
+    root: str,
+    store_path: str | None = None,
+    first_day: dt.date | None = None,
+    last_day: dt.date | None = None,
+    edge_path: str | None = None,
+) -> DataFrame:
+    """Recompute the snapshots of a range of days from corrected readings and replace the stored ones.
+
+    Each detector hour counts once, with its latest delivery. Both days are
+    inclusive; null leaves that side open. The run is one batch: its rows take
+    the place of every stored row with their keys, and all other rows stay.
+    Stopped before its commit it changes nothing, and a restart takes the same batch id.
+    """
+    store = SnapshotStore(spark, store_path or work_folder(spark, "snapshot_store"), seeds=[stored_snapshots(spark, root)])
+    clean = clean_readings(spark, root)
+    if first_day is not None:
+        clean = clean.where(F.col("tag") >= F.lit(first_day))
+    if last_day is not None:
+        clean = clean.where(F.col("tag") <= F.lit(last_day))
+    enriched = enrich_readings(current_readings(clean), detector_sites(spark, root))
+    road, pairs = road_edge_table(spark, root, edge_path), segment_pairs(spark, root, edge_path)
+    batch_id = store.last_batch_id() + 1
+    rows = snapshots_from(enriched, pairs, road, present_kpi_columns(spark, root))
+    run = f"rebuild-{batch_id}"
+    rows = rows.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
+    store.append(rows, run, batch_id, reads_store=False, replaces=True)
+    return store.run_rows(run)
+
+
 def snapshots_from_files(
     spark: SparkSession,
     deliveries: str,
