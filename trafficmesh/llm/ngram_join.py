@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 
 from trafficmesh.llm.byte_text import BASE, RangeHasher, mix, text_chunks
 from trafficmesh.llm.components import connected_components
+from trafficmesh.llm.shuffle_files import release_shuffles
 from trafficmesh.operators.joins import sized_join
 from trafficmesh.sources.tables import checkpoint_root, read_table
 
@@ -360,9 +361,14 @@ def group_near_duplicates(docs: DataFrame, n: int = 5, threshold: float = 0.8) -
     firsts = sets.where("set_id is not null").groupBy("set_id").agg(
         F.min("doc_id").alias("doc_id"), F.first("least_common").alias("least_common")
     )
-    needed = firsts.join(_common_keys(_keys(docs, n, threshold)), "set_id").where("common >= least_common")
-    grams = _grams(sized_join(docs, needed.select("set_id", "doc_id").checkpoint(), ["doc_id"]), n).checkpoint()
+    common = _common_keys(_keys(docs, n, threshold))
+    needed = firsts.join(common, "set_id").where("common >= least_common").select("set_id", "doc_id").checkpoint()
+    # Each step shuffles about as much as the texts hold; the last one's files are of no more use.
+    del common
+    release_shuffles(docs.sparkSession)
+    grams = _grams(sized_join(docs, needed, ["doc_id"]), n).checkpoint()
     lists = _lists(_rare_grams(grams, threshold)).distinct().checkpoint()
+    release_shuffles(docs.sparkSession)
     members = lists.where("set_id is not null")
     # Lists overlap: sets that lists connect are compared together, each in one place, if a task can hold them.
     ties = members.select(F.col("set_id").alias("a"), F.col("least").alias("b"))
