@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 
 from trafficmesh.operators.joins import sized_join
 from trafficmesh.operators.numbering import dense_ordered_index
+from trafficmesh.sources.tables import work_folder
 
 BLOCK = 1 << 20
 ROOT = ""
@@ -34,7 +35,7 @@ def running_totals(rows: DataFrame, values: dict[str, Column], group: Sequence[s
     the next block carries its total over: at most one row per block, which
     is broadcast.
     """
-    rows = rows.withColumn("_block", F.floor(F.col("place") / block))
+    rows = rows.withColumn("_block", F.expr(f"place div {int(block)}"))
     within = Window.partitionBy(*group, "_block").orderBy("place")
     totals = rows.withColumns({name: F.sum(value).over(within) for name, value in values.items()})
     earlier = Window.partitionBy(*group).orderBy("_block")
@@ -93,13 +94,21 @@ def rank_list(links: DataFrame, size: int) -> DataFrame:
     """``arc`` and its ``place`` from 0 in a list of ``size`` arcs; in ``links`` each names the ``next``, the last itself.
 
     Pointer jumping: in each round every arc skips to where its next one
-    points, so the number of rounds grows with the logarithm of the size.
+    points, so the number of rounds grows with the logarithm of the size. Arcs
+    that have reached the end wait under keys of their own, as one key for all
+    of them would end up in one task.
     """
-    jumps = links.select("arc", "next", F.when(F.col("arc") == F.col("next"), 0).otherwise(1).cast("long").alias("steps"))
-    for _ in range(max(1, (size - 1).bit_length())):
-        onward = jumps.select(F.col("arc").alias("next"), F.col("next").alias("_next"), F.col("steps").alias("_steps"))
-        jumps = jumps.join(onward, "next").select("arc", F.col("_next").alias("next"), (F.col("steps") + F.col("_steps")).alias("steps"))
-        jumps = jumps.checkpoint()
+    jumps = links.select("arc", F.when(F.col("arc") != F.col("next"), F.col("next")).alias("next"))
+    jumps = jumps.withColumn("steps", F.col("next").isNotNull().cast("long"))
+    spark, folder = links.sparkSession, work_folder(links.sparkSession, "list_ranking")
+    for i in range(max(1, (size - 1).bit_length())):
+        onward = jumps.select(F.col("arc").alias("_arc"), F.col("next").alias("_next"), F.col("steps").alias("_steps"))
+        onto = F.coalesce("next", -1 - F.col("arc"))
+        steps = F.col("steps") + F.coalesce("_steps", F.lit(0))
+        jumps = jumps.join(onward, onto == F.col("_arc"), "left").select("arc", F.col("_next").alias("next"), steps.alias("steps"))
+        # Written and read again: a checkpoint would keep the size estimated for the join, the square of the last one.
+        jumps.write.parquet(f"{folder}/{i}")
+        jumps = spark.read.parquet(f"{folder}/{i}")
     return jumps.select("arc", (size - 1 - F.col("steps")).alias("place"))
 
 
@@ -121,7 +130,7 @@ def tour_links(nodes: DataFrame) -> DataFrame:
 def subtree_sums(nodes: DataFrame, values: Sequence[str], block: int = BLOCK) -> DataFrame:
     """``node`` and the sums of ``values`` over each node's subtree, itself included; see ``tour_links`` for ``nodes``."""
     ranked = rank_list(tour_links(nodes).checkpoint(), 2 * nodes.count())
-    arcs = ranked.withColumn("node", F.floor(F.col("arc") / 2)).join(nodes.select("node", *values), "node")
+    arcs = ranked.withColumn("node", F.expr("arc div 2")).join(nodes.select("node", *values), "node")
     entered = {name: F.when(F.col("arc") % 2 == 0, F.col(name)).otherwise(0) for name in values}
     totals = running_totals(arcs.withColumns(entered), {f"_total_{name}": F.col(name) for name in values}, block=block)
     before = {name: F.col(f"_total_{name}") - F.col(name) for name in values}
