@@ -120,7 +120,7 @@ def test_small_helpers(spark):
     assert (out[0].k.vehicle_type, out[0].k.kpi_type) == ("cars", "avg_speed")
     assert (out[1].k.vehicle_type, out[1].k.kpi_type) == ("all", "number_of_vehicles")
     assert out[0].b == "2024-12-01 07:00" and out[1].b is None
-    assert (out[0].p.x, out[0].p.y) == (13.4, 52.5)
+    assert (out[0].p.type, out[0].p.coordinates) == ("Point", [13.4, 52.5])
 
 
 def test_read_frames_keeps_newest_batch_in_order(spark, data_dir):

@@ -13,7 +13,7 @@ from trafficmesh.operators.cleaning import current_readings
 from trafficmesh.operators.hours import hour_gaps, hour_number, hour_runs
 from trafficmesh.operators.rollups import cross_section_rollup, daily_traffic, hourly_rollup
 from trafficmesh.operators.shortest_paths import least_costs
-from trafficmesh.plans import reports, snapshots
+from trafficmesh.plans import readings, reports, snapshots
 from trafficmesh.schemas import CLEAN_READINGS, INTERVAL_READINGS
 from trafficmesh.sources.snapshot_store import SnapshotStore
 
@@ -183,3 +183,15 @@ def test_rebuilt_snapshots_replace_stored_ones(spark, data_dir, tmp_path):
     # Later runs find every key stored.
     assert snapshots.generate_snapshots(spark, root, path, edges).count() == 0
     assert store.keys().count() == store.read().select(*key).distinct().count()
+
+
+def test_hour_readings_of_a_chosen_hour_and_kpi(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    points = readings.hour_readings(spark, root, dt.date(2026, 10, 3), 8, "cars_avg_speed").collect()
+    assert points and {(p.timestamp, p.vehicle_type, p.kpi_type) for p in points} == {("2026-10-03 08:00", "cars", "avg_speed")}
+    assert {p.geometry.type for p in points} == {"Point"}
+    # No such hour: no rows. No such KPI: an error.
+    assert readings.hour_readings(spark, root, dt.date(1999, 1, 1), 8).count() == 0
+    assert readings.hour_readings(spark, root, dt.date(2026, 10, 3), 24).count() == 0
+    with pytest.raises(ValueError, match="bikes"):
+        readings.hour_readings(spark, root, kpi="bikes_avg_speed")

@@ -34,5 +34,5 @@ def point_segment_distance(px: Column, py: Column, ax: Column, ay: Column, bx: C
 
 
 def make_point(lon: Column, lat: Column) -> Column:
-    """A WGS84 point ``struct<x, y>``, longitude first."""
-    return F.struct(lon.alias("x"), lat.alias("y"))
+    """A GeoJSON point, longitude first."""
+    return F.struct(F.lit("Point").alias("type"), F.array(lon, lat).alias("coordinates"))

@@ -2,13 +2,18 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from trafficmesh.functions.timefmt import hour_label
+from trafficmesh.functions.geometry import make_point
+from trafficmesh.functions.names import split_kpi_key
+from trafficmesh.functions.timefmt import hour_label, range_bound
 from trafficmesh.operators import cleaning, enrichment
-from trafficmesh.schemas import CLEAN_READINGS, ENRICHED_READINGS, KPI_READING_COLUMNS, RAW_READINGS
+from trafficmesh.operators.matching import readings_of_hour
+from trafficmesh.schemas import CLEAN_READINGS, ENRICHED_READINGS, KPI_COLUMNS, KPI_READING_COLUMNS, RAW_READINGS
 from trafficmesh.sources.deliveries import bind_by_name, missing_kpi_columns, read_readings_csv
 from trafficmesh.sources.files import dynamic_partition_overwrite, path_exists
 from trafficmesh.sources.tables import read_table, work_folder
@@ -194,3 +199,28 @@ def late_arrivals(spark: SparkSession, root: str) -> DataFrame:
         (F.sum("n") - F.min_by("n", "received_at")).alias("late_rows"),
     )
 
+
+def hour_readings(
+    spark: SparkSession, root: str, day: dt.date | None = None, hour: int | None = None, kpi: str = "all_number_of_vehicles"
+) -> DataFrame:
+    """One hour's readings of a chosen KPI as map points, repeats included.
+
+    ``kpi`` is a vehicle class and a KPI joined by an underscore. Without a day or
+    an hour, both are those of the latest hour that has readings.
+    """
+    columns = {f"{vehicle}_{name}": column for vehicle, name, column in KPI_COLUMNS}
+    if kpi not in columns:
+        raise ValueError(f"unknown KPI {kpi!r}; known are {', '.join(columns)}")
+    enriched = enriched_readings(spark, root)
+    if day is None or hour is None:
+        bound = enriched.agg(F.max(hour_label(F.col("tag"), F.col("hour")))).first()[0]
+    else:
+        bound = spark.range(1).select(range_bound(F.lit(day), F.lit(hour))).first()[0]
+    return readings_of_hour(enriched, bound).select(
+        "detid_15",
+        F.lit(bound).cast("string").alias("timestamp"),
+        split_kpi_key(F.lit(kpi))["vehicle_type"].alias("vehicle_type"),
+        split_kpi_key(F.lit(kpi))["kpi_type"].alias("kpi_type"),
+        F.col(columns[kpi]).cast("double").alias("value"),
+        make_point(F.col("lon"), F.col("lat")).alias("geometry"),
+    )

@@ -53,9 +53,17 @@ def missing_kpi_columns(raw: DataFrame) -> list[str]:
     return [c for c in KPI_READING_COLUMNS if c not in present]
 
 
-def _lines(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
-    """Data lines as arrays of fields, and the header of each file."""
-    fields = [f"_c{i}" for i in range(MAX_FIELDS)]
+def _or_fail(holds: Column, *message: Column | str) -> Column:
+    """``holds``, as a filter that stops the job with a message where it does not hold."""
+    return holds | F.raise_error(F.concat(*[m if isinstance(m, Column) else F.lit(m) for m in message])).cast("boolean")
+
+
+def _lines(spark: SparkSession, path: str, max_fields: int = MAX_FIELDS) -> tuple[DataFrame, DataFrame]:
+    """Data lines as arrays of fields, and the header of each file.
+
+    One more field than ``max_fields`` is read, to notice wider files.
+    """
+    fields = [f"_c{i}" for i in range(max_fields + 1)]
     lines = spark.read.csv(path, sep=";", header=False, schema=", ".join(f"{f} string" for f in fields)).select(
         F.array(*fields).alias("fields"),
         F.col("_metadata.file_path").alias("file"),
@@ -65,6 +73,8 @@ def _lines(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     names = F.transform("fields", lambda f: F.lower(F.trim(f)))
     is_header = F.exists(names, lambda n: F.coalesce(n == KEY_COLUMN, F.lit(False)))
     headers = lines.where(is_header).groupBy("file").agg(F.min(names).alias("names"))
+    fits = F.get("names", F.lit(max_fields)).isNull()
+    headers = headers.where(_or_fail(fits, F.col("file"), f" has more than {max_fields} columns: raise max_fields"))
     return lines.where(~is_header), headers
 
 
@@ -74,16 +84,19 @@ def delivered_columns(spark: SparkSession, path: str) -> set[str]:
     return {row["name"] for row in names.collect()}
 
 
-def read_readings_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_readings_csv(spark: SparkSession, path: str, max_fields: int = MAX_FIELDS) -> DataFrame:
     """Scan delivery files (a folder or glob) into the raw reading schema.
 
     Each file's own header says where its columns are; a column that a file
     lacks is null in its rows. ``source_file`` and ``received_at`` come from
     the file's name and modification time when the file does not carry them.
+    A file with data but no header line, or with more than ``max_fields``
+    columns, stops the job with an error that names it.
     Gzip does not split, so parallelism comes from the number of files.
     """
-    lines, headers = _lines(spark, path)
-    rows = sized_join(lines, headers, ["file"])
+    lines, headers = _lines(spark, path, max_fields)
+    rows = sized_join(lines, headers, ["file"], "left")
+    rows = rows.where(_or_fail(F.col("names").isNotNull(), F.col("file"), f" has no header line with {KEY_COLUMN}"))
     named = rows.select(
         "file_name",
         "modified",

@@ -3,14 +3,14 @@
 A GraphML file declares ``<key id="d3" for="edge" attr.name="name"/>`` and
 stores attributes as ``<data key="d3">...</data>`` children; the ids are
 chosen per file. Spark's XML reader scans ``key``, ``node`` and ``edge``
-elements of every file in parallel; attribute ids are resolved to names
-per file with a join on (file, id), and the attributes are pivoted into
-columns bound by name. The edge element's ``id`` is the parallel-edge key.
+elements of every file in parallel; each file's attribute ids travel as one map
+of names, so attributes become columns inside the row. The edge element's
+``id`` is the parallel-edge key; edges without one are numbered.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 _DATA = "array<struct<_VALUE:string,_key:string>>"
@@ -43,29 +43,27 @@ def _elements(spark: SparkSession, path: str, tag: str, schema: str) -> DataFram
 
 
 def _keys(spark: SparkSession, path: str, target: str) -> DataFrame:
+    """Names of the attributes of ``target`` elements by their ids: one map per file."""
     keys = _elements(spark, path, "key", "_id string, _for string, `_attr.name` string")
-    return keys.where(F.col("_for") == target).select(
-        "_file", F.col("_id").alias("_key"), F.col("`_attr.name`").alias("_name")
-    )
+    entries = F.collect_set(F.struct(F.col("_id"), F.col("`_attr.name`")))
+    return keys.where((F.col("_for") == target) & F.col("_id").isNotNull()).groupBy("_file").agg(F.map_from_entries(entries).alias("_names"))
 
 
 def _attributes(elements: DataFrame, keys: DataFrame, ids: list[str], columns: dict[str, str]) -> DataFrame:
-    """Resolve ``data`` children to named, typed columns (absent attributes are null)."""
-    cells = elements.select("_file", *ids, F.explode_outer("data").alias("_d")).select(
-        "_file", *ids, F.col("_d._key").alias("_key"), F.col("_d._VALUE").alias("_value")
-    )
-    # The key table has one row per declared attribute and file: broadcast.
-    named = cells.join(F.broadcast(keys), ["_file", "_key"], "left")
-    wide = named.groupBy("_file", *ids).pivot("_name", list(columns)).agg(F.first("_value"))
+    """Typed columns from the ``data`` children of each element; absent attributes are null."""
+    # One small row per file: broadcast.
+    named = elements.join(F.broadcast(keys), "_file", "left")
+
+    def text_of(name: str) -> Column:
+        return F.get(F.filter("data", lambda d: F.col("_names")[d["_key"]] == name), F.lit(0))["_VALUE"]
+
+    wide = named.select(*ids, *[text_of(name).alias(name) for name in columns])
     out = [F.col(c) for c in ids]
     for name, dtype in columns.items():
-        col = F.col(f"`{name}`") if name in wide.columns else F.lit(None)
         if dtype == "boolean":
-            out.append(F.lower(col.cast("string")).isin("true", "1", "yes").alias(name))
+            out.append(F.lower(name).isin("true", "1", "yes").alias(name))
         elif dtype == "string":
-            out.append(col.cast("string").alias(name))
-        elif name not in wide.columns:
-            out.append(F.lit(None).cast(dtype).alias(name))
+            out.append(F.col(name))
         elif dtype in ("int", "bigint"):
             out.append(_whole(name, dtype).alias(name))
         else:
@@ -73,6 +71,14 @@ def _attributes(elements: DataFrame, keys: DataFrame, ids: list[str], columns: d
     return wide.select(*out)
 
 
+def _number_parallel(edges: DataFrame) -> DataFrame:
+    """Give edges without an id the next free ``key`` among the edges between the same two nodes of their file."""
+    same_ends = Window.partitionBy("_file", "u", "v")
+    rank = F.row_number().over(same_ends.orderBy(F.col("key").asc_nulls_first(), "data"))
+    free = F.coalesce(F.max("key").over(same_ends), F.lit(-1)) + rank
+    return edges.withColumn("key", F.coalesce("key", free).cast("int"))
+
+
 def read_graphml(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
     """``(nodes, edges)`` of every ``*.graphml`` file under ``path``.
 
@@ -88,8 +94,8 @@ def read_graphml(spark: SparkSession, path: str) -> tuple[DataFrame, DataFrame]:
         "_file",
         _whole("_source", "bigint").alias("u"),
         _whole("_target", "bigint").alias("v"),
-        F.coalesce(_whole("_id", "int"), F.lit(0)).alias("key"),
+        _whole("_id", "int").alias("key"),
         "data",
     )
-    edges = _attributes(edges_raw, _keys(spark, path, "edge"), ["u", "v", "key"], EDGE_COLUMNS)
+    edges = _attributes(_number_parallel(edges_raw), _keys(spark, path, "edge"), ["u", "v", "key"], EDGE_COLUMNS)
     return nodes, edges

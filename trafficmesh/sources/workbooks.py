@@ -2,10 +2,9 @@
 
 A workbook is a zip of XML parts. Every file is read as one binary row and
 unpacked on an executor with the standard library (``zipfile`` and
-``xml.etree``) into long-format cells ``(file, row, column, text)``; shared
-strings, inline strings, numbers and skipped cells are handled there. Spark
-then binds the cells to columns by the header row's names, pivots them and
-casts by name, so files with different column orders or extra columns mix.
+``xml.etree``) into rows of text bound to the header's names; shared strings,
+inline strings, numbers and skipped cells are handled there. Spark then casts
+them by name, so files with different column orders or extra columns mix.
 """
 
 from __future__ import annotations
@@ -33,7 +32,6 @@ HEADER_ALIASES = {"LÄNGE (WGS84)": "LAENGE_WGS84", "BREITE (WGS84)": "BREITE_WG
 _MAIN = "{http://schemas.openxmlformats.org/spreadsheetml/2006/main}"
 _REL = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}"
 _PKG_REL = "{http://schemas.openxmlformats.org/package/2006/relationships}"
-_CELLS = "file string, row int, col int, text string"
 
 
 def _column_index(ref: str) -> int:
@@ -89,13 +87,24 @@ def workbook_cells(content: bytes, sheet: str) -> list[tuple[int, int, str]]:
         return out
 
 
-def _explode_workbooks(sheet: str):
+def sheet_rows(cells: list[tuple[int, int, str]], wanted: list[str]) -> list[list[str | None]]:
+    """The texts of the ``wanted`` columns in every row below the header, found by the header's names."""
+    names, rows = {}, {}
+    for row, column, text in cells:
+        if row == 1:
+            name = HEADER_ALIASES.get(text.strip(), text.strip())
+            if name in wanted and name not in names.values():
+                names[column] = name
+        elif column in names:
+            rows.setdefault(row, {})[names[column]] = text
+    return [[row.get(name) for name in wanted] for row in rows.values()]
+
+
+def _read_workbooks(sheet: str, wanted: list[str]):
     def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in batches:
-            rows = []
-            for path, content in zip(pdf["path"], pdf["content"]):
-                rows.extend((path, r, c, t) for r, c, t in workbook_cells(bytes(content), sheet))
-            yield pd.DataFrame(rows, columns=["file", "row", "col", "text"])
+            for content in pdf["content"]:
+                yield pd.DataFrame(sheet_rows(workbook_cells(bytes(content), sheet), wanted), columns=wanted, dtype=object)
 
     return run
 
@@ -119,19 +128,7 @@ def _typed(name: str, dtype: str):
 
 def read_site_workbooks(spark: SparkSession, folder: str, sheet: str = DEFAULT_SHEET) -> DataFrame:
     """The site table from every ``*.xlsx`` workbook under ``folder`` (one sheet by name)."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(folder).select("path", "content")
-    cells = files.mapInPandas(_explode_workbooks(sheet), _CELLS)
-    aliases = F.create_map(*[F.lit(x) for kv in HEADER_ALIASES.items() for x in kv])
-    headers = cells.where(F.col("row") == 1).select(
-        "file", "col", F.coalesce(aliases[F.trim(F.col("text"))], F.trim(F.col("text"))).alias("name")
-    )
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(folder).select("content")
     wanted = [f.name for f in DETECTOR_SITES.fields]
-    # One header row per file: a small table keyed by (file, column).
-    body = cells.where(F.col("row") > 1).join(F.broadcast(headers), ["file", "col"])
-    wide = body.groupBy("file", "row").pivot("name", wanted).agg(F.first("text"))
-    return wide.select(
-        *[
-            (_typed(f.name, f.dataType.simpleString()) if f.name in wide.columns else F.lit(None).cast(f.dataType)).alias(f.name)
-            for f in DETECTOR_SITES.fields
-        ]
-    )
+    texts = files.mapInPandas(_read_workbooks(sheet, wanted), ", ".join(f"`{name}` string" for name in wanted))
+    return texts.select(*[_typed(f.name, f.dataType.simpleString()).alias(f.name) for f in DETECTOR_SITES.fields])

@@ -7,9 +7,9 @@ only if the store does not hold the key yet. Rows for a stored hour that
 arrive later are ignored (first write wins). Each delivery gets its own
 batch id, one more than the last id the store holds or has reserved.
 
-Each delivery is written to the store as a run of its own, one after another.
-A replayed micro-batch finds the runs it committed and goes on with the next
-delivery; a run stopped before its commit is rewritten. No streaming state is
+All deliveries of a micro-batch are written at once and committed together, each
+as a run of its own. A replayed micro-batch finds its runs committed and writes
+nothing; one stopped before that commit is written anew. No streaming state is
 needed: the store itself records what has been written.
 """
 
@@ -77,10 +77,11 @@ def process_deliveries(
     if not waiting:
         return
     enriched = enrichment.enrich_readings(cleaning.clean_readings(batch), sites)
-    snaps = first_delivery_snapshots(enriched, pairs_named, road, store.keys(), kpi_columns).checkpoint(eager=True)
-    for batch_id, delivery in enumerate(waiting, store.last_batch_id() + 1):
-        rows = snaps.where(arrival == delivery).drop("received_at").withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        store.append(rows, f"{run}-{delivery}", batch_id, reads_store=False)
+    snaps = first_delivery_snapshots(enriched, pairs_named, road, store.keys(), kpi_columns)
+    numbered = list(enumerate(waiting, store.last_batch_id() + 1))
+    ids = batch.sparkSession.createDataFrame(numbered, "batch_id bigint, _arrival bigint")
+    rows = snaps.withColumn("_arrival", arrival).join(F.broadcast(ids), "_arrival").drop("_arrival", "received_at")
+    store.append_runs(rows, {f"{run}-{delivery}": batch_id for batch_id, delivery in numbered})
 
 
 def incremental_snapshots(spark: SparkSession, root: str, store_path: str | None = None) -> DataFrame:
