@@ -179,12 +179,12 @@ def test_ids_equal_those_of_the_tokenizer_file():
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(packing.read_tokenizer())
-    tokenizer.encode_special_tokens = True
     encode = packing.byte_level_encoder(packing.read_tokenizer())
     # Invented texts: blanks, contractions, scripts, a special token's name and a run too long for one of the encoders.
     odd = ["", " ", "it's  we'll\n\n x\t", "é中文 ñ\x85 １２", "a<|endoftext|>b", "\x00\x7f\xad", " " * 1_500_000 + "x"]
     for text in odd:
         assert encode(text) == np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+    assert np.frombuffer(encode("a<|endoftext|>b"), "<u4").tolist() == [64, 50256, 65]
 
 
 def test_filling_is_the_fullest():

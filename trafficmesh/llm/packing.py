@@ -79,14 +79,13 @@ def byte_level_encoder(tokenizer_json: str) -> Callable[[str], bytes]:
 
     ``tokenizer_json`` is a byte-level tokenizer of the tokenizers library whose
     ids follow the order of its merges. tiktoken gives the same ids several
-    times faster, but gives up on about a million blanks in a row; such texts
-    are left to the library the file belongs to.
+    times faster, but gives up on about a million blanks in a row. Such texts, and
+    those that hold a special token's name, are left to the library the file belongs to.
     """
     import tiktoken
     from tokenizers import Tokenizer
 
     tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.encode_special_tokens = True
     # Printable bytes stand for themselves in the file, the others for the characters from 256 on.
     printable = [*range(33, 127), *range(161, 173), *range(174, 256)]
     others = [b for b in range(256) if b not in printable]
@@ -96,10 +95,12 @@ def byte_level_encoder(tokenizer_json: str) -> Callable[[str], bytes]:
     fast = tiktoken.Encoding("byte-level", pat_str=WORD_PARTS, mergeable_ranks=ranks, special_tokens={})
 
     def encode(text: str) -> bytes:
-        try:
-            return fast.encode_to_numpy(text, disallowed_special=()).astype("<u4").tobytes()
-        except ValueError:
-            return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        if not any(name in text for name in special):
+            try:
+                return fast.encode_to_numpy(text, disallowed_special=()).astype("<u4").tobytes()
+            except ValueError:
+                pass
+        return np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     return encode
 
