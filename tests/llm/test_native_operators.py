@@ -1,5 +1,6 @@
 """Quality rules, fingerprints, the external shuffle and tool calls against plain Python."""
 
+import hashlib
 import hashlib
 import json
 import math
@@ -93,7 +94,7 @@ def test_likeness_counts_all_anchors(spark):
 
 def test_fingerprints_of_no_documents_and_of_repeated_rows(odd_docs, no_docs):
     assert syncmers.compare_with_edits(no_docs).count() == 0
-    assert syncmers.compare_with_edits(odd_docs.union(odd_docs)).count() == odd_docs.count()
+    assert syncmers.compare_with_edits(odd_docs.union(odd_docs)).count() == 2 * odd_docs.count()
 
 
 def test_shards_hold_every_record_once(spark, odd_docs, odd_texts, tmp_path):
@@ -176,3 +177,13 @@ def test_every_call_and_answer_is_kept_when_ids_are_reused(spark):
         ("ok", 0, '{"x":1}', "one"), ("unanswered", 0, '{"x":3}', None), ("unanswered", 0, '{"x":4}', None),
         ("ok", 1, '{"x":2}', "two"), ("repeated", None, None, "more"),
     ]
+
+
+def test_every_row_is_fingerprinted(spark):
+    """Rows that share an id, and one without any, follow each other in a circle."""
+    texts = ["one two three four five six", "seven eight", "nine", None, "ten eleven twelve"]
+    docs = spark.createDataFrame(list(zip([3, 1, 1, None, 2], texts, strict=True)), "doc_id long, text string")
+    rows = syncmers.compare_with_edits(docs).collect()
+    assert sorted((r["doc_id"] or 0, r["n_chars"]) for r in rows) == [(0, 0), (1, 4), (1, 11), (2, 17), (3, 27)]
+    edited = {r["doc_id"]: r["edited_sha256"] for r in rows}
+    assert edited[3] == hashlib.sha256((texts[0][:18] + texts[4][:9]).encode()).hexdigest()

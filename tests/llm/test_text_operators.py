@@ -1,7 +1,9 @@
 """Duplicates, personal data, toxicity and tokens against brute force and exact round trips."""
 
 import hashlib
+import os
 import re
+import struct
 import zlib
 from collections import Counter
 
@@ -197,8 +199,6 @@ def test_filling_is_the_fullest():
 
 
 def test_sentencepiece_ids_and_round_trip(odd_docs, odd_texts):
-    import os
-
     with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
         model = file.read()
     rows = sentencepiece_codec.encode_documents(odd_docs, model).collect()
@@ -207,3 +207,76 @@ def test_sentencepiece_ids_and_round_trip(odd_docs, odd_texts):
     codec = sentencepiece_codec.SentencePieceCodec(model)
     for text in ("  two  spaces ", "▁ marker", "日本  語", "\x00 control"):
         assert codec.decode(codec.encode([text])[0]) == text.replace("▁", " ")
+
+
+def model_field(number: int, value) -> bytes:
+    """One field of a protobuf message."""
+
+    def varint(n: int) -> bytes:
+        return bytes([n]) if n < 128 else bytes([n & 127 | 128]) + varint(n >> 7)
+
+    if isinstance(value, bytes):
+        return varint(number * 8 + 2) + varint(len(value)) + value
+    if isinstance(value, float):
+        return varint(number * 8 + 5) + struct.pack("<f", value)
+    return varint(number * 8) + varint(value)
+
+
+def test_unigram_models_give_the_ids_of_the_library():
+    """A small model written by hand for this test: a few pieces, their scores, and all bytes."""
+    from sentencepiece import SentencePieceProcessor
+
+    pieces = [("<unk>", 0.0, 2), ("<s>", 0.0, 3), ("</s>", 0.0, 3), *((f"<0x{i:02X}>", 0.0, 6) for i in range(256))]
+    words = ["▁", "▁the", "▁a", "the", "re", "er", "s", "t", "h", "e", "r", "a", "▁there", "▁▁"]
+    pieces += [(word, -(i + 2) / 2, 1) for i, word in enumerate(words)]
+    model = b"".join(
+        model_field(1, model_field(1, text.encode()) + model_field(2, score) + model_field(3, kind))
+        for text, score, kind in pieces
+    )
+    model += model_field(2, model_field(3, 1) + model_field(35, 1))
+    model += model_field(3, model_field(1, b"identity") + model_field(3, 1) + model_field(4, 0) + model_field(5, 1))
+    other = SentencePieceProcessor(model_proto=model)
+    codec = sentencepiece_codec.SentencePieceCodec(model, other)
+    texts = ["there the rest", "theretheres  a the", "xé the", "a ", "  a", "", " ", "hhhserer ther"]
+    encoded = codec.encode(texts)
+    ids = [np.frombuffer(e, "<u4").tolist() for e in encoded]
+    assert ids == other.encode(texts) and [codec.decode(e) for e in encoded] == texts
+    assert codec.same_ids(texts, ids) == [True] * len(texts)
+
+
+def test_a_word_with_other_ids_shows_in_its_texts():
+    """The library is replaced by one that, for this test, gives another id to one word."""
+
+    class Other:
+        def encode(self, texts, num_threads):
+            return [[0] if "differs" in t else sentence_ids(t) for t in texts]
+
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        model = file.read()
+    plain = sentencepiece_codec.SentencePieceCodec(model)
+
+    def sentence_ids(text):
+        return np.frombuffer(plain.encode([text])[0], "<u4").tolist()
+
+    codec = sentencepiece_codec.SentencePieceCodec(model, Other())
+    for texts, same in ((["all alike", ""], [True, True]), (["this differs", "all alike"], [False, True]), (["it differs"], [False])):
+        ids = [np.frombuffer(e, "<u4").tolist() for e in codec.encode(texts)]
+        assert codec.same_ids(texts, ids) == same
+
+
+def test_passages_in_rows_that_share_an_id_or_lack_one(spark):
+    passage, texts = running_text(21, 100), [running_text(30 + i, 50) for i in range(4)]
+    rows = [(1, texts[0] + passage), (1, texts[1]), (None, texts[2] + passage), (None, None), (2, texts[3])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    cut = repeated_passages.remove_repeated(docs, 100).collect()
+    found = Counter((r["doc_id"], r["text"]) for r in cut)
+    assert found == Counter([(1, texts[0]), (1, texts[1]), (None, texts[2]), (None, None), (2, texts[3])])
+
+
+@pytest.mark.parametrize("size", [200, 60_000])
+def test_a_common_word_once_beside_an_address_stays(spark, size):
+    """Made-up texts: one word in four documents, once beside an address; the owner's two letters only there."""
+    text = F.when(F.col("id") == 0, "harbour xu x@mail.example.org").when(F.col("id") < 4, "near the harbour").otherwise("of the day")
+    docs = spark.range(size).select(F.col("id").alias("doc_id"), text.alias("text"))
+    terms = disclosure.disclosing_terms(docs).select(F.explode("_found_terms")).distinct().collect()
+    assert [r[0] for r in terms] == ["xu"]

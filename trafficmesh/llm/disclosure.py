@@ -10,6 +10,8 @@ measured over all documents, that share is
     1 - log p(value | word) / log p(value)
 
 Words above a threshold are removed or generalised together with the value.
+As log p(value) falls with the size of the corpus, a word must also come with
+the value in a fixed share of the documents that hold the word.
 """
 
 from __future__ import annotations
@@ -32,9 +34,10 @@ DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
 IP = re.compile(r"[0-9]++(?:\.[0-9]++){3}")
 CARD = re.compile(r"[0-9](?:[ -]?[0-9])++")
 PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-WORD = re.compile(r"[^\W\d_]{3,}")
+WORD = re.compile(r"[^\W\d_]{2,}")
 NEAR = 80  # characters on either side of a value in which words keep it company
 MIN_SHARE = 0.8
+MIN_TOGETHER = 0.5
 HOLDERS = "_text_key long, held array<long>, near array<struct<value:long,context:long,term:string>>"
 FOUND = "doc_id long, spans array<struct<kind:string,start:int,end:int>>, terms array<struct<start:int,end:int>>"
 
@@ -116,11 +119,15 @@ def _scan(texts: DataFrame) -> DataFrame:
     return texts.mapInArrow(scan, HOLDERS)
 
 
-def disclosing_terms(docs: DataFrame, min_share: float = MIN_SHARE) -> DataFrame:
+def disclosing_terms(
+    docs: DataFrame, min_share: float = MIN_SHARE, min_together: float = MIN_TOGETHER
+) -> DataFrame:
     """``_text_key`` (hash of a text) and ``_found_terms``: the words in it that disclose a value of any document.
 
     Words near a value are candidates for it. One is chosen if it carries at
-    least ``min_share`` of the value's information. p(value | word) is counted
+    least ``min_share`` of the value's information, and at least
+    ``min_together`` of the documents with the word hold the value, however
+    large the corpus is. p(value | word) is counted
     over whole documents and drawn towards p(value) as if by one more
     observation; each different surrounding in which the two were met counts as
     one, so copies of a text add nothing. Thus a word met once by chance is no
@@ -149,7 +156,8 @@ def disclosing_terms(docs: DataFrame, min_share: float = MIN_SHARE) -> DataFrame
         prior, seen = F.col("with_value") / total, F.col("contexts")
         given = (seen * together / F.col("with_term") + prior) / (seen + 1)
         share = 1 - F.log(given) / F.log(prior)
-        return (F.col("with_value") < total) & (share >= min_share)
+        often = together >= F.col("with_term") * min_together
+        return (F.col("with_value") < total) & (share >= min_share) & often
 
     # Common words cannot reach the share even if every document with the value holds them; the rest are rare.
     pairs = pairs.join(with_value, "value").join(in_docs, "term").where(discloses(F.least("with_value", "with_term"))).checkpoint()

@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from trafficmesh.llm.byte_text import RangeHasher, text_chunks
+from trafficmesh.llm.row_keys import with_row_key
 from trafficmesh.operators.joins import fits_broadcast
 from trafficmesh.sources.tables import read_table, work_folder
 
@@ -199,13 +200,14 @@ def remove_repeated(docs: DataFrame, length: int = 400) -> DataFrame:
     All columns of ``docs`` stay, but for any with the names added here:
     ``n_bytes``, ``n_removed``, ``n_spans`` (removed stretches) and
     ``kept_sha256``, the hash of what is left. Where a cut splits a character, ``text`` loses its other bytes too.
-    A null text stays null and counts as empty. Rows without a ``doc_id``
-    keep their text; of rows with one id, each is cut as if alone.
+    A null text stays null and counts as empty. Every row is a text of its
+    own, whether or not it has a ``doc_id`` or shares it.
     """
-    repeated = find_repeated(docs.where("doc_id is not null"), length).withColumnRenamed("spans", "_repeated")
-    added = ["n_bytes", "n_removed", "n_spans", "kept_sha256"]
-    docs = docs.drop(*added)
-    joined = docs.join(repeated, "doc_id", "left").select(*[F.col(f"`{c}`") for c in docs.columns], "_repeated")
+    docs = docs.drop("n_bytes", "n_removed", "n_spans", "kept_sha256")
+    keyed = with_row_key(docs)
+    repeated = find_repeated(keyed.select(F.col("_row").alias("doc_id"), "text"), length)
+    repeated = repeated.select(F.col("doc_id").alias("_row"), F.col("spans").alias("_repeated"))
+    joined = keyed.join(repeated, "_row", "left").select(*[F.col(f"`{c}`") for c in docs.columns], "_repeated")
     place = docs.columns.index("text")
     counts = "n_bytes long, n_removed long, n_spans long, kept_sha256 string"
     schema = StructType([*docs.schema.fields, *StructType.fromDDL(counts).fields])

@@ -3,8 +3,9 @@
 The model file is read as plain protobuf fields and rebuilt as a tokenizer:
 normaliser, the marker that stands for a space, pieces with their scores (or
 the merges that follow from them) and bytes for characters without a piece.
-Batches of words are encoded on several threads. Every document is also
-encoded by the SentencePiece library itself, and the ids are compared.
+Batches of words are encoded on several threads. The SentencePiece library
+itself encodes them too, and the ids are compared: every distinct word once
+where a text's ids are those of its words, and whole texts otherwise.
 """
 
 from __future__ import annotations
@@ -21,7 +22,7 @@ from trafficmesh.sources.tables import read_table
 
 MARKER = "▁"
 UNIGRAM, BPE = 1, 2
-BYTE_PIECE, CONTROL_PIECE, UNKNOWN_PIECE = 6, 3, 2
+NORMAL_PIECE, BYTE_PIECE, CONTROL_PIECE, UNKNOWN_PIECE = 1, 6, 3, 2
 ENCODED = "doc_id bigint, n_tokens bigint, ids array<int>, same_as_sentencepiece boolean, decodes_to_text boolean"
 
 
@@ -110,9 +111,13 @@ def build_tokenizer(data: bytes):
 
 
 class SentencePieceCodec:
-    """Encode and decode batches of texts with one SentencePiece model."""
+    """Encode and decode batches of texts with one SentencePiece model.
 
-    def __init__(self, data: bytes) -> None:
+    ``other`` is the SentencePiece library's own processor of that model, for
+    ``same_ids``.
+    """
+
+    def __init__(self, data: bytes, other=None) -> None:
         model = parse_model(data)
         self._tokenizer = build_tokenizer(data)
         self._prefix = " " if model["dummy_prefix"] else ""
@@ -120,6 +125,14 @@ class SentencePieceCodec:
         # Words are encoded apart when no piece has a marker behind another character.
         apart = not any(MARKER in text.lstrip(MARKER) for text, _, _ in model["pieces"])
         self._words = WordCache(self._encode, runs="  | $|▁", split=r"(?<![ ▁]) (?![ ▁]|$)") if apart else None
+        self._other = other
+        # Merges then stay within words and nothing else looks across a space, so the ids of a text are those
+        # of its words in either library. Once a word differs, or without that, whole texts are compared.
+        known = {NORMAL_PIECE, BYTE_PIECE, CONTROL_PIECE, UNKNOWN_PIECE}
+        self._compare_texts = not (
+            apart and model["kind"] == BPE and model["byte_fallback"] and model["dummy_prefix"]
+            and not model["single_spaces"] and not model["charsmap"] and {kind for *_, kind in model["pieces"]} <= known
+        )
         self._bytes = [
             bytes([int(text[3:5], 16)]) if kind == BYTE_PIECE else
             b"" if kind == CONTROL_PIECE else text.replace(MARKER, " ").encode()
@@ -128,7 +141,10 @@ class SentencePieceCodec:
         self._bytes[model["unknown"]] = " ⁇ ".encode()
 
     def _encode(self, texts: list[str]) -> list[list[int]]:
-        return [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        ids = [e.ids for e in self._tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+        if self._other is not None and not self._compare_texts:
+            self._compare_texts = ids != self._other.encode([t.removeprefix(self._prefix) for t in texts], num_threads=1)
+        return ids
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """Ids of each text, four bytes each (little-endian)."""
@@ -139,6 +155,12 @@ class SentencePieceCodec:
             return self._words.encode(texts)
         return [struct.pack(f"<{len(ids)}I", *ids) for ids in self._encode(texts)]
 
+    def same_ids(self, texts: list[str], ids: list[list[int]]) -> list[bool]:
+        """Whether the SentencePiece library gives each text the ``ids`` that ``encode`` has just given it."""
+        if not self._compare_texts:
+            return [True] * len(texts)
+        return [a == b for a, b in zip(ids, self._other.encode(texts, num_threads=1), strict=True)]
+
     def decode(self, ids: bytes) -> str:
         """The normalised text; bytes that form no character become U+FFFD."""
         text = b"".join(map(self._bytes.__getitem__, memoryview(ids).cast("I"))).decode(errors="replace")
@@ -155,21 +177,22 @@ def encode_documents(docs: DataFrame, model: bytes) -> DataFrame:
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         os.environ["TOKENIZERS_PARALLELISM"] = "true"
+        # Spark keeps every core busy with a worker already; more threads would only wait for each other.
+        os.environ.setdefault("RAYON_NUM_THREADS", "2")
         from sentencepiece import SentencePieceProcessor
 
-        codec, other = SentencePieceCodec(model), SentencePieceProcessor(model_proto=model)
+        codec = SentencePieceCodec(model, SentencePieceProcessor(model_proto=model))
         for batch in batches:
             keys, texts = batch.column(0), batch.column(1).fill_null("").to_pylist()
             for part in text_batches(texts, 1 << 20):
                 encoded = codec.encode(texts[part])
                 ids = [memoryview(b).cast("I").tolist() for b in encoded]
-                expected = other.encode(texts[part], num_threads=1)
                 yield pa.RecordBatch.from_arrays(
                     [
                         keys[part].cast(pa.int64()),
                         pa.array(map(len, ids), pa.int64()),
                         pa.array(ids, pa.list_(pa.int32())),
-                        pa.array([a == b for a, b in zip(ids, expected, strict=True)]),
+                        pa.array(codec.same_ids(texts[part], ids)),
                         pa.array([codec.decode(a) == b for a, b in zip(encoded, texts[part], strict=True)]),
                     ],
                     [field.split()[0] for field in ENCODED.split(", ")],

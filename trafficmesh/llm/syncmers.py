@@ -13,6 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from trafficmesh.llm.row_keys import with_row_key
 from trafficmesh.operators.numbering import dense_ordered_index
 from trafficmesh.sources.tables import checkpoint_root, read_table
 
@@ -96,16 +97,16 @@ def as_text(anchors: str) -> Column:
 
 
 def _next_documents(docs: DataFrame) -> DataFrame:
-    """For every document: which one it follows in descending order of id, and how much of it that one takes."""
-    sizes = docs.select("doc_id", F.length("text").alias("n"))
-    ranked = dense_ordered_index(sizes, ["doc_id"], "rank")
+    """For every row: which one it follows in descending order of id, and how much of it that one takes."""
+    sizes = docs.select("doc_id", "_row", F.length("text").alias("n"))
+    ranked = dense_ordered_index(sizes, ["doc_id", "_row"], "rank")
     last = F.lit(ranked.agg(F.max("rank")).first()[0])
     takers = ranked.select(
         F.when(F.col("rank") == 0, last).otherwise(F.col("rank") - 1).alias("rank"),
-        F.col("doc_id").alias("taker"),
+        F.col("_row").alias("taker"),
         F.floor(F.col("n") / 3).cast("int").alias("take"),
     )
-    return ranked.join(takers, "rank").select("doc_id", "taker", "take")
+    return ranked.join(takers, "rank").select("_row", "taker", "take")
 
 
 def compare_with_edits(docs: DataFrame) -> DataFrame:
@@ -113,21 +114,19 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
 
     In the edited text the last third is replaced by the start of the next
     document in descending order of id (after the last comes the first). A
-    null text counts as empty. Rows without an id have no next document and
-    are left out; of rows that share an id the one with the least text stays.
+    null text counts as empty. Every row stays: those that share an id follow
+    each other in any order, and those without one come last.
     """
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).where("doc_id is not null")
-    if not texts.groupBy("doc_id").count().where("count > 1").isEmpty():
-        texts = texts.groupBy("doc_id").agg(F.min("text").alias("text"))
+    texts = with_row_key(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")))
     if texts.isEmpty():
-        links = texts.select("doc_id", F.col("doc_id").alias("taker"), F.lit(0).alias("take"))
+        links = texts.select("_row", F.col("_row").alias("taker"), F.lit(0).alias("take"))
     else:
         links = _next_documents(texts)
-    # Documents are shuffled once by id; each sends the start of its text to the document before it.
-    sent = with_anchors(texts.join(links, "doc_id"), "text", "next_anchors").select(
-        F.col("taker").alias("doc_id"), F.expr("left(text, take)").alias("_start"), "next_anchors"
+    # Documents are shuffled once; each sends the start of its text to the document before it.
+    sent = with_anchors(texts.drop("doc_id").join(links, "_row"), "text", "next_anchors").select(
+        F.col("taker").alias("_row"), F.expr("left(text, take)").alias("_start"), "next_anchors"
     )
-    edited = texts.join(sent, "doc_id").withColumn("n_chars", F.length("text").cast("long"))
+    edited = texts.join(sent, "_row").drop("_row").withColumn("n_chars", F.length("text").cast("long"))
     edited = edited.withColumn(
         "edited", F.concat(F.expr("left(text, cast(n_chars - floor(n_chars / 3) as int))"), F.col("_start"))
     ).drop("_start")

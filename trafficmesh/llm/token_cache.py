@@ -9,13 +9,12 @@ ids equal those of encoding the whole text at once.
 from __future__ import annotations
 
 import re
+import struct
 from collections.abc import Callable, Sequence
 
-import numpy as np
-
 # Ids of a word, each four bytes, least significant byte first.
 EncodeBatch = Callable[[Sequence[str]], Sequence[Sequence[int]]]
-MAX_WORDS = 400_000
+MAX_WORDS = 800_000  # some 200 bytes each
 LONGEST_KEPT = 64
 
 
@@ -36,7 +35,7 @@ class WordCache:
         return self._split.split(text) if self._runs.search(text) else text.split(" ")
 
     def _encode(self, words: list[str]) -> list[bytes]:
-        return [np.array(ids, "<u4").tobytes() for ids in self._encode_batch(words)]
+        return [struct.pack(f"<{len(ids)}I", *ids) for ids in self._encode_batch(words)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         cut = [self._words(text) for text in texts]
