@@ -2,8 +2,12 @@
 
 from __future__ import annotations
 
+import unicodedata
+
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 
 def name_list(raw: Column) -> Column:
@@ -34,3 +38,19 @@ def split_kpi_key(key: Column) -> Column:
     """
     parts = F.split(key, "_", 2)
     return F.struct(parts[0].alias("vehicle_type"), parts[1].alias("kpi_type"))
+
+
+def plain_street_name(text: str | None) -> str | None:
+    """The name without differences in writing that do not make another street; null if blank.
+
+    Case, composed or decomposed letters, white space and the short form
+    ``str.`` are such differences.
+    """
+    folded = unicodedata.normalize("NFC", unicodedata.normalize("NFD", text or "").casefold())
+    return " ".join(folded.split()).replace("str.", "strasse") or None
+
+
+@F.pandas_udf(StringType())
+def street_key(texts: pd.Series) -> pd.Series:
+    """``plain_street_name`` of a column; Spark has no function that composes letters."""
+    return texts.map(plain_street_name)

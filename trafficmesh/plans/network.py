@@ -8,7 +8,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trafficmesh.operators import network
+from trafficmesh.operators import matching, network
 from trafficmesh.operators.nearest import nearest_edges
 from trafficmesh.schemas import ROAD_EDGES
 from trafficmesh.sources.files import file_versions, path_exists, publish, written_completely
@@ -141,3 +141,8 @@ def matches_for(spark: SparkSession, positions: DataFrame, road: DataFrame, edge
     # Concurrent runs may have stored the same position twice; pairs are kept once.
     pairs = known.dropDuplicates(["lon", "lat", "edge_id"])
     return pairs.join(positions, ["lon", "lat"], "left_semi").select("lon", "lat", "edge_id", "dist_m")
+
+
+def street_mismatches(spark: SparkSession, root: str) -> DataFrame:
+    """Detector sites that state another street than the road edges they are matched to."""
+    return matching.street_mismatches(read_table(spark, root, "detector_sites"), site_matches(spark, root), road_edge_table(spark, root))
