@@ -104,9 +104,10 @@ def _next_documents(docs: DataFrame) -> DataFrame:
     takers = ranked.select(
         F.when(F.col("rank") == 0, last).otherwise(F.col("rank") - 1).alias("rank"),
         F.col("_row").alias("taker"),
+        F.col("doc_id").alias("taker_id"),
         F.floor(F.col("n") / 3).cast("int").alias("take"),
     )
-    return ranked.join(takers, "rank").select("_row", "taker", "take")
+    return ranked.join(takers, "rank").select("_row", "taker", "taker_id", "take")
 
 
 def compare_with_edits(docs: DataFrame) -> DataFrame:
@@ -119,12 +120,14 @@ def compare_with_edits(docs: DataFrame) -> DataFrame:
     """
     texts = with_row_key(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")))
     if texts.isEmpty():
-        links = texts.select("_row", F.col("_row").alias("taker"), F.lit(0).alias("take"))
+        links = texts.select("_row", F.col("_row").alias("taker"), F.col("doc_id").alias("taker_id"), F.lit(0).alias("take"))
     else:
         links = _next_documents(texts)
+    # Ids travel with the links, so that both joins below read one shuffle of the texts.
+    texts = texts.select("_row", "text")
     # Documents are shuffled once; each sends the start of its text to the document before it.
-    sent = with_anchors(texts.drop("doc_id").join(links, "_row"), "text", "next_anchors").select(
-        F.col("taker").alias("_row"), F.expr("left(text, take)").alias("_start"), "next_anchors"
+    sent = with_anchors(texts.join(links, "_row"), "text", "next_anchors").select(
+        F.col("taker").alias("_row"), F.col("taker_id").alias("doc_id"), F.expr("left(text, take)").alias("_start"), "next_anchors"
     )
     edited = texts.join(sent, "_row").drop("_row").withColumn("n_chars", F.length("text").cast("long"))
     edited = edited.withColumn(
