@@ -48,3 +48,10 @@ def test_snapshots_shuffle_readings_once_and_no_features(spark, tmp_path):
         ("0", "Ring", 15.0), ("1", "Hauptstr.", 15.0)
     ]
     assert first["features"][0]["geometry"]["coordinates"] == line
+
+
+def test_store_writes_rows_where_they_are(spark, tmp_path):
+    store = SnapshotStore(spark, str(tmp_path / "store"))
+    rows = [(f"2026-10-0{d} 0{h}:00", "all", "avg_speed", [], dt.date(2026, 10, d), 1) for d in (1, 2) for h in (0, 1)]
+    store.append(spark.createDataFrame(rows, SNAPSHOT).repartition(2, "timestamp"), "batch-1", 1, reads_store=False, spread=False)
+    assert sorted(r["timestamp"] for r in store.run_rows("batch-1").collect()) == [row[0] for row in rows]
