@@ -50,6 +50,15 @@ def test_snapshots_shuffle_readings_once_and_no_features(spark, tmp_path):
     assert first["features"][0]["geometry"]["coordinates"] == line
 
 
+def test_delivery_lines_are_split_into_the_columns_that_files_have(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("detid_15;tag;stunde\n1;01.10.2026;8.0\n")
+    (tmp_path / "b.csv").write_text("stunde;q_kfz_det_hr;tag; DETID_15\n9;300.0;02.10.2026;2\n")
+    found = read_readings_csv(spark, str(tmp_path))
+    assert "_c3" in plan_of(found) and "_c4" not in plan_of(found)
+    rows = {(r["detid_15"], r["tag"], r["stunde"], r["q_kfz_det_hr"]) for r in found.collect()}
+    assert rows == {(1, "01.10.2026", 8, None), (2, "02.10.2026", 9, 300)}
+
+
 def test_store_writes_rows_where_they_are(spark, tmp_path):
     store = SnapshotStore(spark, str(tmp_path / "store"))
     rows = [(f"2026-10-0{d} 0{h}:00", "all", "avg_speed", [], dt.date(2026, 10, d), 1) for d in (1, 2) for h in (0, 1)]
