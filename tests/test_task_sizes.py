@@ -50,6 +50,17 @@ def test_snapshots_shuffle_readings_once_and_no_features(spark, tmp_path):
     assert first["features"][0]["geometry"]["coordinates"] == line
 
 
+@pytest.mark.parametrize("report", [reports.typical_week, reports.impact_assessment])
+def test_weekly_reports_shuffle_readings_once(spark, monkeypatch, report):
+    for module in (reports, snapshots):
+        monkeypatch.setattr(module, "enriched_readings", lambda *_: enriched(spark), raising=False)
+        monkeypatch.setattr(module, "segment_pairs", lambda *_: pairs(spark), raising=False)
+    found = report(spark, "", **({"change_day": "2026-10-02"} if report is reports.impact_assessment else {}))
+    assert plan_of(found).count("Exchange hashpartitioning") == 1
+    # Two segments and six KPIs; Thursday and Friday have two hours each, and so no slot in common.
+    assert found.count() == (2 * 6 * 4 if report is reports.typical_week else 0)
+
+
 def test_delivery_lines_are_split_into_the_columns_that_files_have(spark, tmp_path):
     (tmp_path / "a.csv").write_text("detid_15;tag;stunde\n1;01.10.2026;8.0\n")
     (tmp_path / "b.csv").write_text("stunde;q_kfz_det_hr;tag; DETID_15\n9;300.0;02.10.2026;2\n")
