@@ -70,6 +70,18 @@ def test_delivery_lines_are_split_into_the_columns_that_files_have(spark, tmp_pa
     assert rows == {(1, "01.10.2026", 8, None), (2, "02.10.2026", 9, 300)}
 
 
+def test_stream_writes_each_hour_from_one_task(spark, tmp_path):
+    landing, out = str(tmp_path / "landing"), str(tmp_path / "out")
+    rows = [(1, "01.10.2026", h % 3, 1.0, 1, 1.0, 1, 1.0, 1, 1.0, "a.csv", ARRIVED) for h in range(12)]
+    spark.createDataFrame(rows, RAW_READINGS).repartition(4).write.option("maxRecordsPerFile", 2).parquet(landing)
+    sites = spark.createDataFrame([(1, None, "Ring", None, None, 13.0, 52.0, None)], DETECTOR_SITES)
+    for query in start_enrichment_stream(spark, spark.readStream.schema(RAW_READINGS).parquet(landing), sites, out):
+        query.awaitTermination()
+    written = spark.read.parquet(f"{out}/readings/kind=enriched").select("hour", F.input_file_name().alias("file"))
+    assert written.count() == 12
+    assert written.distinct().count() == 3
+
+
 def test_store_writes_rows_where_they_are(spark, tmp_path):
     store = SnapshotStore(spark, str(tmp_path / "store"))
     rows = [(f"2026-10-0{d} 0{h}:00", "all", "avg_speed", [], dt.date(2026, 10, d), 1) for d in (1, 2) for h in (0, 1)]

@@ -15,9 +15,12 @@ def start_enrichment_stream(spark: SparkSession, raw_stream: DataFrame, sites: D
     """Start the two sinks: enriched rows and quarantined rows, each an exactly-once file sink.
 
     The site table is static; late, repeated and re-sent rows are appended
-    like any other and nothing already written changes.
+    like any other and nothing already written changes. Writing by day sorts
+    the rows of a task, so they are dealt out by hour first: a task then sorts
+    a few hours, not all that its input files hold.
     """
-    enriched = enrichment.enrich_readings(cleaning.clean_readings(raw_stream), sites)
+    dealt = cleaning.clean_readings(raw_stream).repartition("tag", "hour")
+    enriched = enrichment.enrich_readings(dealt, sites)
     rejected = cleaning.rejected_readings(raw_stream)
     q1 = (
         enriched.writeStream.format("parquet")
