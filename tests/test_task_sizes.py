@@ -61,6 +61,11 @@ def test_weekly_reports_shuffle_readings_once(spark, monkeypatch, report):
     assert found.count() == (2 * 6 * 4 if report is reports.typical_week else 0)
 
 
+def test_matched_geometries_come_from_distinct_places(spark):
+    found = matching.matched_geometries(enriched(spark).withColumn("STRASSE", F.lit(None).cast("string")), pairs(spark))
+    assert [r["geom_id"] for r in found.collect()] == [7]
+
+
 def test_delivery_lines_are_split_into_the_columns_that_files_have(spark, tmp_path):
     (tmp_path / "a.csv").write_text("detid_15;tag;stunde\n1;01.10.2026;8.0\n")
     (tmp_path / "b.csv").write_text("stunde;q_kfz_det_hr;tag; DETID_15\n9;300.0;02.10.2026;2\n")

@@ -64,7 +64,7 @@ def simplified_lines(road: DataFrame, geom_ids: DataFrame, tolerance: float = DE
 
 def simplify_matched_geometries(spark: SparkSession, root: str, tolerance: float = DEFAULT_TOLERANCE) -> DataFrame:
     """Every geometry that appears in the segment KPI table, simplified in degrees."""
-    geoms = segment_kpi_mean(spark, root).select("geom_id")
+    geoms = matching.matched_geometries(enriched_readings(spark, root), segment_pairs(spark, root)).checkpoint(eager=True)
     return simplified_lines(road_edge_table(spark, root), geoms, tolerance)
 
 
