@@ -66,6 +66,15 @@ def test_matched_geometries_come_from_distinct_places(spark):
     assert [r["geom_id"] for r in found.collect()] == [7]
 
 
+def test_current_readings_and_cross_sections_group_after_the_shuffle(spark):
+    lanes = spark.createDataFrame([(1, 5), (2, 5)], "DET_ID15 bigint, MQ_ID15 bigint")
+    sections = spark.createDataFrame([(5, 2)], "MQ_ID15 bigint, NUMBER_DET int")
+    for found in (cleaning.current_readings(clean(spark)), rollups.cross_section_rollup(clean(spark), lanes, sections)):
+        shuffled = plan_of(found).split("Exchange hashpartitioning(")
+        assert "REPARTITION_BY_COL" in shuffled[1]
+    assert found.count() == 4
+
+
 def test_delivery_lines_are_split_into_the_columns_that_files_have(spark, tmp_path):
     (tmp_path / "a.csv").write_text("detid_15;tag;stunde\n1;01.10.2026;8.0\n")
     (tmp_path / "b.csv").write_text("stunde;q_kfz_det_hr;tag; DETID_15\n9;300.0;02.10.2026;2\n")
