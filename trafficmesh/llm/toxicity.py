@@ -25,6 +25,7 @@ from trafficmesh.sources.tables import read_table
 
 SAMPLE_ROWS = 12_000  # labelled texts that voters and classifier are fitted on, about
 MAX_VOTERS = 1024
+ROWS_AT_A_TIME = 1000  # votes that are held as numbers, not as bits, while a model is fitted
 SEQUENCE_LENGTHS = (4, 5, 6)
 START_LENGTHS = (3, 4, 5, 6, 7, 8)
 CHANCE = math.log(1e6)  # evidence that the best of about a million random sequences reaches
@@ -109,6 +110,10 @@ def choose_terms(sample: DataFrame, n_toxic: int, n_clean: int, lift: float = 8.
     return sorted(telling, key=lambda t: (rates[t][1] - rates[t][0], t))[:MAX_VOTERS]
 
 
+def _parts(rows: int) -> list[slice]:
+    return [slice(i, i + ROWS_AT_A_TIME) for i in range(0, rows, ROWS_AT_A_TIME)]
+
+
 def posterior_labels(votes: np.ndarray, labels: np.ndarray, rounds: int = 20) -> np.ndarray:
     """Probability that each text is toxic, from a generative model of the votes.
 
@@ -117,33 +122,40 @@ def posterior_labels(votes: np.ndarray, labels: np.ndarray, rounds: int = 20) ->
     counts as one more vote that may be wrong. Voters whose votes go together
     within a class share one vote between them.
     """
-    votes = np.column_stack([votes, ~votes.any(axis=1)]).astype(np.float32)
+    votes = np.column_stack([votes, ~votes.any(axis=1)])
     toxic = np.clip(labels.astype(np.float64), 0.05, 0.95)
-    weight = None
+    weight, parts = None, _parts(len(votes))
     for _ in range(rounds):
         share = np.clip(toxic.mean(), 1e-3, 1 - 1e-3)
-        speaks = [(votes.T @ c + 0.1) / (c.sum() + 0.2) for c in (toxic, 1 - toxic)]
+        speaks = [(sum(votes[p].T @ c[p] for p in parts) + 0.1) / (c.sum() + 0.2) for c in (toxic, 1 - toxic)]
         if weight is None:
-            rest = votes - np.where(toxic[:, None] > 0.5, speaks[0], speaks[1]).astype(np.float32)
+            rest = votes.astype(np.float32)
+            for p in parts:
+                rest[p] -= np.where(toxic[p, None] > 0.5, speaks[0], speaks[1]).astype(np.float32)
             covariance = rest.T @ rest
+            del rest
             spread = np.sqrt(np.diag(covariance)) + 1e-6
             weight = 1 / np.maximum(1, (np.clip(covariance / np.outer(spread, spread), 0, 1) ** 2).sum(axis=1))
-        odds = np.log(share / (1 - share)) + np.where(labels, LABEL_ODDS, -LABEL_ODDS) + votes @ (weight * np.log(speaks[0] / speaks[1]))
-        odds += (1 - votes) @ (weight * np.log((1 - speaks[0]) / (1 - speaks[1])))
+        odds = np.log(share / (1 - share)) + np.where(labels, LABEL_ODDS, -LABEL_ODDS)
+        spoke, silent = weight * np.log(speaks[0] / speaks[1]), weight * np.log((1 - speaks[0]) / (1 - speaks[1]))
+        for p in parts:
+            odds[p] += votes[p] @ spoke + ~votes[p] @ silent
         toxic = 1 / (1 + np.exp(-np.clip(odds, -30, 30)))
     return toxic
 
 
 def fit_linear(votes: np.ndarray, toxic: np.ndarray, ridge: float = 0.02, rounds: int = 25) -> tuple[np.ndarray, float]:
     """Weights and bias of a logistic regression on probabilities, by Newton's method."""
-    inputs = np.column_stack([votes, np.ones(len(votes))]).astype(np.float64)
-    penalty = np.full(inputs.shape[1], ridge)
+    penalty = np.full(votes.shape[1] + 1, ridge)
     penalty[-1] = 1e-3
-    weights = np.zeros(inputs.shape[1])
+    weights = np.zeros(len(penalty))
     for _ in range(rounds):
-        score = 1 / (1 + np.exp(-np.clip(inputs @ weights, -30, 30)))
-        slope = inputs.T @ (score - toxic) + penalty * weights
-        curve = (inputs * (score * (1 - score) + 1e-6)[:, None]).T @ inputs + np.diag(penalty)
+        slope, curve = penalty * weights, np.diag(penalty)
+        for p in _parts(len(votes)):
+            inputs = np.column_stack([votes[p], np.ones(len(votes[p]))])
+            score = 1 / (1 + np.exp(-np.clip(inputs @ weights, -30, 30)))
+            slope += inputs.T @ (score - toxic[p])
+            curve += (inputs * (score * (1 - score) + 1e-6)[:, None]).T @ inputs
         step = np.linalg.solve(curve, slope)
         weights -= step * min(1.0, 5 / (np.abs(step).max() + 1e-12))
         if np.abs(step).max() < 1e-4:
