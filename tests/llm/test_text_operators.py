@@ -273,6 +273,18 @@ def test_passages_in_rows_that_share_an_id_or_lack_one(spark):
     assert found == Counter([(1, texts[0]), (1, texts[1]), (None, texts[2]), (None, None), (2, texts[3])])
 
 
+def test_remaining_texts_are_returned(spark, tmp_path):
+    """Made-up texts; two share a passage of over 400 bytes, and one has nothing to remove."""
+    passage, texts = running_text(41, 100), [running_text(50 + i, 50) for i in range(3)]
+    rows = [(1, texts[0] + passage), (2, passage + texts[1]), (3, texts[2]), (4, None)]
+    spark.createDataFrame(rows, "doc_id long, text string").write.parquet(f"{tmp_path}/documents.parquet")
+    left = repeated_passages.remove_repeated_passages(spark, str(tmp_path))
+    assert left.columns == ["doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256", "text"]
+    found = {r["doc_id"]: r for r in left.collect()}
+    assert {i: r["text"] for i, r in found.items()} == {1: texts[0], 2: texts[1], 3: texts[2], 4: None}
+    assert all(r["kept_sha256"] == hashlib.sha256((r["text"] or "").encode()).hexdigest() for r in found.values())
+
+
 @pytest.mark.parametrize("size", [200, 60_000])
 def test_a_common_word_once_beside_an_address_stays(spark, size):
     """Made-up texts: one word in four documents, once beside an address; the owner's two letters only there."""
